@@ -1,0 +1,17 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each ``.sql`` file beside the plan modules is named after the query it checks and reads
+the tables as views named after them. Tests run the files in DuckDB and compare.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def oracle_queries() -> dict[str, str]:
+    if not SQL_DIR.is_dir():
+        return {}
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
