@@ -47,12 +47,16 @@ def arrival_day(ts: Column, tz: str = "UTC") -> Column:
     return day_label(wall_clock_from_timestamp(ts, tz))
 
 
+def day_start_instant(day: Column, tz: str = "UTC") -> Column:
+    """The instant (TIMESTAMP) of midnight at the start of ``day`` in ``tz``."""
+    midnight = F.to_date(day).cast("timestamp_ntz")
+    utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), midnight)
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, utc_wall))
+
+
 def day_end_instant(day: Column, tz: str = "UTC") -> Column:
     """The instant (TIMESTAMP) of midnight after ``day`` in ``tz``."""
-    next_midnight = F.date_add(F.to_date(day), 1).cast("timestamp_ntz")
-    utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), next_midnight)
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH, utc_wall)
-    return F.timestamp_micros(micros)
+    return day_start_instant(F.date_add(F.to_date(day), 1).cast("string"), tz)
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -100,7 +100,7 @@ def publish_topics(spark: SparkSession, base_dir: str, partitions: int = 4) -> D
     )
 
 
-def _publish_new(
+def publish_new(
     spark: SparkSession,
     routed: DataFrame,
     out: CollectorOutputs,
@@ -142,7 +142,7 @@ def collect_app_logs_job(
     out = CollectorOutputs(output_root.rstrip("/"))
     raw = tables.read_parquet(spark, input_path, schemas.RAW_LOGS)
     routed = collector.classify(collector.distinct_requests(raw), tz)
-    _publish_new(spark, routed, out, partitions, launch_topic, event_topic)
+    publish_new(spark, routed, out, partitions, launch_topic, event_topic)
     bad = launches.parse_messages(
         routed.where(F.col("route") == "quarantine"), value_col="body"
     ).select("req_seq", "received_at", "body", "reason", "ingest_dt")

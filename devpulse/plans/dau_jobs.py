@@ -8,9 +8,7 @@ already written for a day is never written again, so a rerun or a replay changes
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,72 +18,24 @@ from devpulse.operators import index, launches, offsets
 from devpulse.plans import launch_reports as reports
 from devpulse.session import scratch_path
 from devpulse.sinks import partitioned
+from devpulse.sinks.first_launches import (
+    DAU_TABLE,
+    FirstLaunchOutputs,
+    commit_offsets,
+    write_first_launches,
+)
 from devpulse.sources import tables
 
-DAU_TABLE = (
-    "mid STRING, uid STRING, ar STRING, ch STRING, vc STRING, hr STRING, mi STRING, ts BIGINT, dt STRING"
-)
-QUARANTINE_TABLE = "partition INT, offset BIGINT, value STRING, reason STRING, topic STRING"
 DAY_TABLE = (
     "mid STRING, uid STRING, ar STRING, ch STRING, vc STRING, dt STRING, hr STRING, mi STRING, "
     "ts BIGINT, day STRING"
 )
 
 
-@dataclass(frozen=True)
-class DauOutputs:
-    root: str
-
-    @property
-    def table(self) -> str:
-        return f"{self.root}/dau"
-
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root}/consumer_offsets"
-
-
 def read_dau(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DAU_TABLE).parquet(path).select(*schemas.DAU_RECORD_COLUMNS)
 
 
-def commit_offsets(spark: SparkSession, consumed: DataFrame, group: str, path: str) -> None:
-    """Appends one commit row per (topic, partition): the next offset to read."""
-    commits = consumed.groupBy("topic", "partition").agg(
-        (F.max("offset") + 1).alias("until_offset")
-    ).select(
-        F.lit(group).alias("group_id"), "topic", "partition", "until_offset",
-        F.current_timestamp().alias("committed_at"),
-    )
-    partitioned.append(commits, path)
-
-
-def process_launches(
-    spark: SparkSession, records: DataFrame, out: DauOutputs, tz: str = "UTC"
-) -> None:
-    """Quarantines invalid records and inserts new first launches; the step shared by
-    the batch job and each streaming micro-batch."""
-    checked = launches.parse_messages(records).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = checked.where(F.col("reason").isNotNull()).select(
-            "partition", "offset", "value", "reason", "topic"
-        )
-        partitioned.insert_new_keys(
-            spark, bad, out.quarantine, QUARANTINE_TABLE, ["topic", "partition", "offset"], "topic"
-        )
-        valid = checked.where(F.col("reason").isNull()).drop("value", "reason").withColumns(
-            {"dt": tl.event_day(F.col("ts"), tz), "hr": tl.event_hour(F.col("ts"), tz)}
-        )
-        firsts = launches.dau_record(launches.first_launch_per_day(valid))
-        partitioned.insert_new_keys(spark, firsts, out.table, DAU_TABLE, ["dt", "mid"], "dt")
-    finally:
-        checked.unpersist()
-
-
 def dau_batch_job(
     spark: SparkSession,
     topic_path: str,
@@ -93,12 +43,12 @@ def dau_batch_job(
     topic: str = "app_start",
     group: str = "dau_app",
     tz: str = "UTC",
-) -> DauOutputs:
+) -> FirstLaunchOutputs:
     """Runs the daily-active job over a stored topic and commits offsets after the write."""
-    out = DauOutputs(output_root.rstrip("/"))
+    out = FirstLaunchOutputs(output_root.rstrip("/"))
     records = launches.of_topic(tables.read_parquet(spark, topic_path, schemas.TOPIC_RECORDS), topic)
-    process_launches(spark, records, out, tz)
-    commit_offsets(spark, records, group, out.commits)
+    write_first_launches(spark, records, out, tz)
+    commit_offsets(records, group, out.commits)
     return out
 
 
@@ -174,7 +124,7 @@ def resume_job(
     topic: str = "app_start",
     group: str = "dau_app",
     tz: str = "UTC",
-) -> DauOutputs:
+) -> FirstLaunchOutputs:
     """Restarts the daily-active job after a stop.
 
     Reads each partition from the group's saved offset, keeps first launches whose
@@ -182,15 +132,15 @@ def resume_job(
     the new offsets. Rerunning it, or crashing between the write and the commit, leaves
     the same rows in the target.
     """
-    out = DauOutputs(output_root.rstrip("/"))
+    out = FirstLaunchOutputs(output_root.rstrip("/"))
     records = launches.of_topic(topic_records, topic)
     saved = offsets.saved_offsets(commits, group, topic)
     to_read = offsets.read_from_saved(records, saved)
     valid = launches.valid_launches(to_read, tz)
     firsts = launches.dau_record(launches.first_launch_per_day(valid))
-    fresh = index.unseen(firsts, seen_index)
+    fresh = index.unseen(firsts, seen_index).select(*out.columns)
     partitioned.insert_new_keys(spark, fresh, out.table, DAU_TABLE, ["dt", "mid"], "dt")
-    commit_offsets(spark, to_read, group, out.commits)
+    commit_offsets(to_read, group, out.commits)
     return out
 
 

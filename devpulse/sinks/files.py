@@ -23,3 +23,16 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
+def stream_source_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a
+    glob that matches only that file (the source lists folders or globs)."""
+    if not is_file(spark, path):
+        return path
+    return f"{path[:-1]}[{path[-1]}]"
