@@ -15,22 +15,22 @@ from pyspark.sql import functions as F
 
 from devpulse.operators.launches import ARRIVAL_ORDER, first_per_key
 
-IDLE_MILLIS = 24 * 3600 * 1000
-BUCKET_MILLIS = 3600 * 1000
+IDLE_MICROS = 24 * 3600 * 1_000_000
+BUCKET_MICROS = 3600 * 1_000_000
 MAX_BROADCAST_BUCKETS = 2_000_000
 
 
 def idle_segments(launches: DataFrame) -> DataFrame:
     """``(dt, _bucket, _segment)``: the segment number of each arrival-hour bucket of a day."""
-    bucketed = launches.withColumn("_ms", F.unix_millis("timestamp")).withColumn(
-        "_bucket", F.floor(F.col("_ms") / BUCKET_MILLIS)
+    bucketed = launches.withColumn("_us", F.unix_micros("timestamp")).withColumn(
+        "_bucket", F.floor(F.col("_us") / BUCKET_MICROS)
     )
     spans = bucketed.groupBy("dt", "_bucket").agg(
-        F.min("_ms").alias("_first"), F.max("_ms").alias("_last")
+        F.min("_us").alias("_first"), F.max("_us").alias("_last")
     )
     w = Window.partitionBy("dt").orderBy("_bucket")
     gap = F.col("_first") - F.lag("_last").over(w)
-    spans = spans.withColumn("_new", F.coalesce((gap >= IDLE_MILLIS).cast("int"), F.lit(0)))
+    spans = spans.withColumn("_new", F.coalesce((gap >= IDLE_MICROS).cast("int"), F.lit(0)))
     return spans.withColumn(
         "_segment", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
     ).select("dt", "_bucket", "_segment")
@@ -42,7 +42,7 @@ def expiring_first_launches(launches: DataFrame) -> DataFrame:
     if segments.count() <= MAX_BROADCAST_BUCKETS:
         segments = F.broadcast(segments)
     bucketed = launches.withColumn(
-        "_bucket", F.floor(F.unix_millis("timestamp") / BUCKET_MILLIS)
+        "_bucket", F.floor(F.unix_micros("timestamp") / BUCKET_MICROS)
     )
     tagged = bucketed.join(segments, ["dt", "_bucket"])
     firsts = first_per_key(tagged, ["dt", "_segment", "mid"], [F.col(c).asc() for c in ARRIVAL_ORDER])
