@@ -9,18 +9,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def wall_clock_from_millis(millis: Column, tz: str) -> Column:
     """Local wall-clock time in ``tz`` of epoch milliseconds."""
-    utc = F.timestamp_add("MILLISECOND", millis, _EPOCH)
+    utc = F.timestamp_add("MILLISECOND", millis, _epoch())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def wall_clock_from_timestamp(ts: Column, tz: str) -> Column:
     """Local wall-clock time in ``tz`` of a TIMESTAMP (an instant)."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH)
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(ts), _epoch())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
@@ -51,7 +54,7 @@ def day_start_instant(day: Column, tz: str = "UTC") -> Column:
     """The instant (TIMESTAMP) of midnight at the start of ``day`` in ``tz``."""
     midnight = F.to_date(day).cast("timestamp_ntz")
     utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), midnight)
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, utc_wall))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), utc_wall))
 
 
 def day_end_instant(day: Column, tz: str = "UTC") -> Column:

@@ -11,12 +11,13 @@ from devpulse.functions.hit_format import hit_line
 from devpulse.functions.text_match import element_hits, has_element, matches_text
 from devpulse.operators.ranking import positions_in_order
 
-# Rating order: best first, missing ratings last, then id and doc_id as tie-breaks.
-RATING_ORDER = [
-    F.col("doubanScore").desc_nulls_last(),
-    F.col("id").asc_nulls_last(),
-    F.col("doc_id").asc(),
-]
+def rating_order() -> list[Column]:
+    """Best rating first, missing ratings last, then id and doc_id as tie-breaks."""
+    return [
+        F.col("doubanScore").desc_nulls_last(),
+        F.col("id").asc_nulls_last(),
+        F.col("doc_id").asc(),
+    ]
 
 
 def match_text(docs: DataFrame, query: str, field: str = "name") -> DataFrame:
@@ -48,7 +49,7 @@ def bool_filter(
 
 def rank_all(docs: DataFrame) -> DataFrame:
     """Every document with its 1-based ``rank`` in rating order, computed without one-task sorts."""
-    return positions_in_order(docs, RATING_ORDER, name="rank", start=1)
+    return positions_in_order(docs, rating_order(), name="rank", start=1)
 
 
 def page(docs: DataFrame, offset: int = 0, size: int = 20) -> DataFrame:
@@ -56,8 +57,8 @@ def page(docs: DataFrame, offset: int = 0, size: int = 20) -> DataFrame:
 
     Planned as TakeOrderedAndProject: each task keeps its best ``offset + size`` rows.
     """
-    top = docs.orderBy(*RATING_ORDER).limit(offset + size)
-    w = Window.orderBy(*RATING_ORDER)
+    top = docs.orderBy(*rating_order()).limit(offset + size)
+    w = Window.orderBy(*rating_order())
     ranked = top.withColumn("rank", F.row_number().over(w).cast("bigint"))
     return ranked.where(F.col("rank") > offset)
 
