@@ -22,18 +22,33 @@ REASONS = ["not_json_object", "missing_ts", "bad_ts", "missing_common", "missing
 
 COMMON_FIELDS = ["mid", "uid", "ar", "ch", "vc"]
 
+# The device context read in one cast: null unless ``common`` is an object; each field is
+# the string's content or the JSON text of any other value, null when missing or null.
+COMMON_STRUCT = "struct<" + ",".join(f"{f}:string" for f in COMMON_FIELDS) + ">"
+
 
 def parse(text: Column) -> Column:
     """VARIANT of a JSON text, or null when it is not standard JSON."""
     return F.try_parse_json(text)
 
 
+def is_object_at(parsed: Column, path: str) -> Column:
+    """True when the value at ``path`` is a JSON object.
+
+    Casting to an empty struct succeeds only for objects and reads none of their fields,
+    which is much cheaper than building the value's schema.
+    """
+    return F.try_variant_get(parsed, path, "struct<>").isNotNull()
+
+
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one JSON object (white space around it allowed)."""
-    core = F.btrim(text, F.lit(JSON_BLANKS))
-    return F.coalesce(
-        parsed.isNotNull() & core.startswith("{") & core.endswith("}"), F.lit(False)
-    )
+    """True when the text is exactly one JSON object (white space around it allowed).
+
+    The parser stops after the first value, so the text must also end with the object's
+    closing brace; the trimmed copy is only made when the last character is a blank.
+    """
+    ends_with_brace = text.endswith("}") | F.btrim(text, F.lit(JSON_BLANKS)).endswith("}")
+    return F.coalesce(is_object_at(parsed, "$") & ends_with_brace, F.lit(False))
 
 
 def json_type(parsed: Column, path: str) -> Column:
@@ -67,33 +82,38 @@ def is_id_value(type_name: Column) -> Column:
     )
 
 
-def launch_reason(is_object: Column, parsed: Column, ts: Column) -> Column:
-    """First reason a launch message is invalid, or null when it is valid."""
+def common_fields(parsed: Column) -> Column:
+    """The ``common`` object's device fields as a struct of text (null if not an object)."""
+    return F.try_variant_get(parsed, "$.common", COMMON_STRUCT)
+
+
+def launch_reason(is_object: Column, parsed: Column, ts: Column, common: Column) -> Column:
+    """First reason a launch message is invalid, or null when it is valid.
+
+    ``ts`` is ``event_time_millis`` and ``common`` is ``common_fields`` of the message.
+    """
     ts_type = json_type(parsed, "$.ts")
-    common_type = json_type(parsed, "$.common")
     mid_type = json_type(parsed, "$.common.mid")
     return (
         F.when(~is_object, F.lit("not_json_object"))
         .when(ts_type.isNull() | (ts_type == "VOID"), F.lit("missing_ts"))
         .when(ts.isNull(), F.lit("bad_ts"))
-        .when(~_flag(common_type.startswith("OBJECT")), F.lit("missing_common"))
+        .when(common.isNull(), F.lit("missing_common"))
         .when(~is_id_value(mid_type), F.lit("missing_mid"))
     )
 
 
-def common_text(parsed: Column, field: str) -> Column:
-    """A field of the top-level ``common`` object as text (null unless ``common`` is an object)."""
-    return text_at(parsed, f"$.common.{field}")
-
-
 def start_text(parsed: Column) -> Column:
     """The ``start`` value as text: string content, else JSON text; null if absent or null."""
     return text_at(parsed, "$.start")
 
 
 def is_launch(is_object: Column, parsed: Column) -> Column:
-    """A JSON object whose ``start`` has non-empty text is a launch."""
-    return is_object & _flag(F.length(start_text(parsed)) > 0)
+    """A JSON object whose ``start`` has non-empty text is a launch.
+
+    An object ``start`` always has text, so it is recognised without rendering it.
+    """
+    return is_object & (is_object_at(parsed, "$.start") | _flag(F.length(start_text(parsed)) > 0))
 
 
 def route(is_object: Column, parsed: Column) -> Column:

@@ -19,10 +19,16 @@ def distinct_requests(raw: DataFrame) -> DataFrame:
 
 
 def with_parsed_body(requests: DataFrame) -> DataFrame:
-    """Adds ``_json`` (VARIANT or null) and ``_object`` (is exactly one JSON object)."""
-    return requests.withColumn("_json", jf.parse(F.col("body"))).withColumn(
-        "_object", jf.is_json_object(F.col("body"), F.col("_json"))
+    """Adds ``_json`` (VARIANT or null) and ``_object`` (is exactly one JSON object).
+
+    ``_object`` depends on the non-deterministic task id (always true), which keeps later
+    filters on routes and fields above the parse, so each body is parsed once.
+    """
+    parsed = requests.withColumn("_json", jf.parse(F.col("body"))).withColumn(
+        "_task", F.spark_partition_id()
     )
+    is_object = jf.is_json_object(F.col("body"), F.col("_json"))
+    return parsed.withColumn("_object", F.when(F.col("_task") >= 0, is_object)).drop("_task")
 
 
 def classify(requests: DataFrame, tz: str = "UTC") -> DataFrame:
@@ -121,6 +127,5 @@ def field_profile(requests: DataFrame) -> DataFrame:
 def common_fields(requests: DataFrame) -> DataFrame:
     """Device context fields of every JSON-object request, as text."""
     objects = with_parsed_body(requests).where("_object")
-    return objects.select(
-        "req_seq", *[jf.common_text(F.col("_json"), f).alias(f) for f in jf.COMMON_FIELDS]
-    )
+    common = jf.common_fields(F.col("_json"))
+    return objects.select("req_seq", *[common[f].alias(f) for f in jf.COMMON_FIELDS])

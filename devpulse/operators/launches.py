@@ -28,20 +28,29 @@ def parse_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
     ``start`` is the start value as text and ``ts`` the event time in epoch milliseconds.
     """
     value = F.col(value_col)
-    staged = records.withColumn("_json", jf.parse(value))
+    # The task id is non-deterministic, so the optimizer cannot push filters below the
+    # projection that holds it; ``reason`` depends on it (always true), so filters on the
+    # reason stay above the parse instead of inlining the parse into every test.
+    staged = records.withColumn("_json", jf.parse(value)).withColumn("_task", F.spark_partition_id())
     j = F.col("_json")
-    staged = staged.withColumn("_object", jf.is_json_object(value, j)).withColumn(
-        "ts", jf.event_time_millis(j)
+    staged = staged.withColumns(
+        {
+            "_object": jf.is_json_object(value, j),
+            "ts": jf.event_time_millis(j),
+            "_common": jf.common_fields(j),
+        }
     )
-    fields = [jf.common_text(j, f).alias(f) for f in jf.COMMON_FIELDS]
-    out = staged.select(
-        *[F.col(c) for c in records.columns if c not in ENVELOPE_COLUMNS + ["reason"]],
-        *fields,
+    kept = [c for c in records.columns if c not in ENVELOPE_COLUMNS + ["reason"]]
+    return staged.select(
+        *kept,
+        *[F.col("_common")[f].alias(f) for f in jf.COMMON_FIELDS],
         jf.start_text(j).alias("start"),
         F.col("ts"),
-        jf.launch_reason(F.col("_object"), j, F.col("ts")).alias("reason"),
+        F.when(
+            F.col("_task") >= 0,
+            jf.launch_reason(F.col("_object"), j, F.col("ts"), F.col("_common")),
+        ).alias("reason"),
     )
-    return out
 
 
 def valid_launches(records: DataFrame, tz: str = "UTC", value_col: str = "value") -> DataFrame:
