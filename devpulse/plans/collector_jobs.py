@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,14 +142,25 @@ def collect_app_logs_job(
     """
     out = CollectorOutputs(output_root.rstrip("/"))
     raw = tables.read_parquet(spark, input_path, schemas.RAW_LOGS)
-    routed = collector.classify(collector.distinct_requests(raw), tz)
-    publish_new(spark, routed, out, partitions, launch_topic, event_topic)
-    bad = launches.parse_messages(
-        routed.where(F.col("route") == "quarantine"), value_col="body"
-    ).select("req_seq", "received_at", "body", "reason", "ingest_dt")
-    partitioned.insert_new_keys(spark, bad, out.quarantine, QUARANTINE_SCHEMA, ["req_seq"], "ingest_dt")
-    archive_rows = routed.select("req_seq", "body", "ingest_dt")
-    partitioned.insert_new_keys(spark, archive_rows, out.archive, ARCHIVE_SCHEMA, ["req_seq"], "ingest_dt")
+    # Three sinks read the routed requests; keep them instead of de-duplicating and
+    # parsing three times. Lost blocks are recomputed from the (deterministic) lineage.
+    routed = collector.classify(collector.distinct_requests(raw), tz).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        publish_new(spark, routed, out, partitions, launch_topic, event_topic)
+        bad = launches.parse_messages(
+            routed.where(F.col("route") == "quarantine"), value_col="body"
+        ).select("req_seq", "received_at", "body", "reason", "ingest_dt")
+        partitioned.insert_new_keys(
+            spark, bad, out.quarantine, QUARANTINE_SCHEMA, ["req_seq"], "ingest_dt"
+        )
+        archive_rows = routed.select("req_seq", "body", "ingest_dt")
+        partitioned.insert_new_keys(
+            spark, archive_rows, out.archive, ARCHIVE_SCHEMA, ["req_seq"], "ingest_dt"
+        )
+    finally:
+        routed.unpersist()
     return out
 
 
