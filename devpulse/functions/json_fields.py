@@ -1,7 +1,7 @@
 """Column expressions that read client messages as JSON.
 
 A message is parsed once into a VARIANT (``try_parse_json``), which keeps the JSON type
-of every value. The type decides validity the way the original getters coerced values:
+of every value. The type decides validity the way the legacy consumer coerced values:
 an integer ``ts`` may be sent as a number or as a string of digits, and a device id may be
 a string or a number, whose JSON text then becomes the id.
 """

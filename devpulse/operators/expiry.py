@@ -1,4 +1,4 @@
-"""The original 24-hour idle expiry of each day's device set, computed in batch.
+"""The legacy 24-hour idle expiry of each day's device set, computed in batch.
 
 Each event day has one device set. When the previous record of that day (any device)
 arrived 24 hours or more before a record, the set is emptied first. A record is emitted

@@ -63,8 +63,8 @@ def merge_by_key(target: DataFrame, source: DataFrame, keys=("dt", "mid")) -> Da
     return source.unionByName(kept.select(*source.columns))
 
 
-def reference_layout(winners: DataFrame, tz: str = "UTC", prefix: str = INDEX_PREFIX) -> DataFrame:
-    """The original store: one index per processing day, documents keyed by ``mid`` alone.
+def legacy_layout(winners: DataFrame, tz: str = "UTC", prefix: str = INDEX_PREFIX) -> DataFrame:
+    """The legacy store: one index per processing day, documents keyed by ``mid`` alone.
 
     When one index receives a device twice, the later arrival overwrites the earlier.
     """

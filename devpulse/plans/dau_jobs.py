@@ -102,8 +102,9 @@ def new_devices_increment(spark: SparkSession, base_dir: str, tz: str = "UTC") -
     )
 
 
-def dau_reference_overwrite(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
-    return index.reference_layout(reports.winners(spark, base_dir, tz), tz)
+def dau_legacy_layout(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    """First launches stored the legacy way: one index per processing day, keyed by device."""
+    return index.legacy_layout(reports.winners(spark, base_dir, tz), tz)
 
 
 def dau_index_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -203,7 +203,7 @@ def stream_late_arrivals(spark: SparkSession, base_dir: str, tz: str = "UTC") ->
 
 
 def stream_state_expiry(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
-    """Launches emitted under the original 24-hour idle expiry of each day's device set."""
+    """Launches emitted under the legacy 24-hour idle expiry of each day's device set."""
     emitted = expiry.expiring_first_launches(valid_launches(spark, base_dir, tz))
     return emitted.select(
         "partition", "offset", "mid", "uid", "ar", "ch", "vc", "dt", "hr", F.lit("00").alias("mi"), "ts"

@@ -280,7 +280,7 @@ UNION ALL
 SELECT * FROM tgt WHERE NOT EXISTS (SELECT 1 FROM src WHERE src.dt = tgt.dt AND src.mid = tgt.mid)
 """
 
-DAU_REFERENCE_OVERWRITE = LAUNCH_CTES + """
+LEGACY_INDEX_LAYOUT = LAUNCH_CTES + """
 SELECT 'dau_info_' || strftime("timestamp" AT TIME ZONE 'UTC', '%Y-%m-%d') AS index_name,
        mid AS doc_id, mid, uid, ar, ch, vc, dt, hr, '00' AS mi, ts
 FROM winners
@@ -555,7 +555,7 @@ REFERENCE_SQL = {
     "daily_partitioned_write": DAILY_PARTITIONED_WRITE,
     "new_devices_increment": NEW_DEVICES_INCREMENT,
     "keyed_upsert": KEYED_UPSERT,
-    "dau_reference_overwrite": DAU_REFERENCE_OVERWRITE,
+    "dau_reference_overwrite": LEGACY_INDEX_LAYOUT,
     "dau_index_reconcile": DAU_INDEX_RECONCILE,
     "dau_index_inventory": DAU_INDEX_INVENTORY,
     "stream_resume": STREAM_RESUME,

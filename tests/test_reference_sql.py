@@ -48,7 +48,7 @@ QUERIES = {
     "daily_partitioned_write": dau_jobs.daily_partitioned_write,
     "new_devices_increment": dau_jobs.new_devices_increment,
     "keyed_upsert": dau_jobs.keyed_upsert,
-    "dau_reference_overwrite": dau_jobs.dau_reference_overwrite,
+    "dau_reference_overwrite": dau_jobs.dau_legacy_layout,
     "dau_index_reconcile": dau_jobs.dau_index_reconcile,
     "dau_index_inventory": dau_jobs.dau_index_inventory,
     "stream_resume": dau_jobs.stream_resume,
