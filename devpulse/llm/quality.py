@@ -16,6 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from devpulse.llm.words import WHITE_SPACE, byte_classes, grams, hash_words, slices, text_of_word, whole
 
@@ -103,7 +104,7 @@ def train(documents: DataFrame, labels: DataFrame, options: Training = Training(
         return pd.DataFrame({"weights": [fit(examples, options).tobytes()]})
 
     prepared = texts.mapInArrow(prepare, "doc_id long, label int, slots binary")
-    model = prepared.groupBy(F.lit(0)).applyInPandas(learn, "weights binary").collect()
+    model = prepared.groupBy(F.lit("model").alias("model")).applyInPandas(learn, "weights binary").collect()
     return np.frombuffer(model[0]["weights"], np.float32) if model else fit([], options)
 
 
@@ -126,5 +127,5 @@ def score(documents: DataFrame, weights: np.ndarray, options: Training = Trainin
                 chance = 1 / (1 + np.exp(-np.clip(sums[first[1:]] - sums[first[:-1]] + w[-1], -35, 35)))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(chance)], [*kept, "quality_score"])
 
-    schema = documents.schema.add("quality_score", "double")
+    schema = StructType([*documents.schema.fields, StructField("quality_score", DoubleType())])
     return documents.withColumn("_bytes", F.col("text").cast("binary")).mapInArrow(scores, schema)

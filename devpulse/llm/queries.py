@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import packing, quality, sharding
+from devpulse.llm import contamination, packing, quality, repeats, sharding
 
 SHARDS = 40
 ACCEPTED_QUALITY = 0.3
@@ -55,3 +55,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in passages of the benchmark, and of which items."""
+    marked = contamination.mark(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("hit_items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("hit_items", ",").cast("binary"), 256).alias("items_sha256"),
+        contamination.is_contaminated().alias("contaminated"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 20 words that appeared earlier."""
+    cleaned = repeats.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    blanks = r"[\x20\x09-\x0D]+"
+    kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), blanks, " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
