@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import contamination, packing, quality, repeats, sharding
+from devpulse.llm import contamination, near_duplicates, packing, quality, repeats, sharding
 
 SHARDS = 40
 ACCEPTED_QUALITY = 0.3
@@ -76,3 +76,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     blanks = r"[\x20\x09-\x0D]+"
     kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), blanks, " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each document among texts that share most of their five-word shingles."""
+    return near_duplicates.classes(table(spark, folder, "documents"))
