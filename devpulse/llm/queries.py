@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import contamination, near_duplicates, packing, quality, repeats, sharding
+from devpulse.llm import contamination, near_duplicates, neighbours, packing, quality, repeats, sharding
 
 SHARDS = 40
 ACCEPTED_QUALITY = 0.3
@@ -81,3 +81,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of each document among texts that share most of their five-word shingles."""
     return near_duplicates.classes(table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
