@@ -88,6 +88,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     text; rows with one id and text are one document, and each of them gets its result.
     """
     columns = [c for c in documents.columns if c not in ("n_words", "n_removed")]
+    text_at = columns.index("text")
     rows = documents.select(*columns)
     identity = {
         "_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))),
@@ -186,7 +187,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "_bytes"):
                 words = hash_words(part.column("_bytes"))
-                texts, removed = part.column("text").to_pylist(), [0] * part.num_rows
+                texts, removed = part.column(text_at).to_pylist(), [0] * part.num_rows
                 for i, (repeat, keep) in enumerate(zip(part.column("repeat").to_pylist(), part.column("stay").to_pylist())):
                     if not repeat:
                         continue
@@ -204,14 +205,14 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                     if removed[i]:
                         data = words.data
                         texts[i] = b" ".join(data[x:y].tobytes() for x, y in zip(words.starts[a + left], words.ends[a + left])).decode()
-                new = {"text": pa.array(texts, part.column("text").type)}
+                kept = part.columns[:text_at] + [pa.array(texts, part.column(text_at).type)] + part.columns[text_at + 1 : len(columns)]
                 yield pa.RecordBatch.from_arrays(
-                    [*(new.get(c, part.column(c)) for c in columns), pa.array(np.diff(words.first)), pa.array(removed, pa.int64())], schema.names
+                    [*kept, pa.array(np.diff(words.first)), pa.array(removed, pa.int64())], schema.names
                 )
 
-    return (
-        rows.withColumns(identity)
-        .join(judged, ["_doc", "_key"], "left")
-        .withColumn("_bytes", F.col("text").cast("binary"))
-        .mapInArrow(clean, schema)
+    # Numbered names can't clash with those of the join, whatever the input's columns are called.
+    numbered = rows.select(
+        *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)), *(c.alias(name) for name, c in identity.items())
     )
+    joined = numbered.join(judged, ["_doc", "_key"], "left").withColumn("_bytes", F.col(f"_{text_at}").cast("binary"))
+    return joined.select(*(f"_{i}" for i in range(len(columns))), "_bytes", "repeat", "stay").mapInArrow(clean, schema)
