@@ -14,7 +14,8 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
+    # Lower-casing first would split words: the lower case of a dotted capital I has a separate dot.
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower)
 
 
 def matches_text(field: Column, query: str) -> Column:

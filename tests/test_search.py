@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from devpulse.functions import text_match
 from devpulse.operators import search
 
 SCHEMA = "doc_id STRING, id BIGINT, name STRING, doubanScore DOUBLE, actorList ARRAY<STRUCT<name: STRING>>"
@@ -60,3 +63,9 @@ def test_hit_line(spark):
     assert line == '(id,8),(name,red_river 红海行动),(doubanScore,6.0),(actorList,[{"name":null}])'
     line = search.with_hit_line(docs(spark).where("doc_id = 'd9'")).first().line
     assert line == "(id,9),(name,null),(doubanScore,5.0),(actorList,[])"
+
+
+def test_dotted_capital_stays_in_its_word(spark):
+    titles = spark.createDataFrame([("İstanbul nights",)], "name string")
+    hits = titles.select(*(text_match.matches_text(F.col("name"), q).alias(q) for q in ("stanbul", "NIGHTS", "İstanbul")))
+    assert tuple(hits.first()) == (False, True, True)
