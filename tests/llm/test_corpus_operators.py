@@ -90,6 +90,13 @@ def test_near_duplicates_form_classes(documents, nothing):
     assert near_duplicates.classes(nothing).count() == 0
 
 
+def test_no_two_nodes_of_a_band_stay_uncompared(spark):
+    """Nodes are alike only when they are neighbours, so pivots alone would miss most links."""
+    signed = spark.createDataFrame([(i, i // 20) for i in range(40)] + [(i, 9) for i in range(200, 230, 2)], "node long, band long")
+    _, reached = near_duplicates.linked_pairs(signed, lambda pairs: pairs.where("node - other = 1").toDF("a", "b"))
+    assert {(r["id"], r["component"]) for r in reached.collect()} == {(i, i // 20 * 20) for i in range(40)}
+
+
 def test_shards_are_near_equal_and_slots_gapless(documents, nothing):
     rows = sharding.shard_by_bytes(documents, 3).collect()
     assert len(rows) == len(TEXTS)
