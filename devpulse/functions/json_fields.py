@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON white space, the only characters allowed around a message.
-JSON_BLANKS = " \t\n\r"
+# Where a message lies in its parsed form.
+MESSAGE = "$[0]"
 
 # VARIANT types of integral JSON numbers.
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
@@ -28,8 +28,13 @@ COMMON_STRUCT = "struct<" + ",".join(f"{f}:string" for f in COMMON_FIELDS) + ">"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of a JSON text, or null when it is not standard JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of the array [message, hash of its text]; null when that is not standard JSON.
+
+    The parser ignores what follows a whole value. Inside an array it can't: text after the
+    message breaks the array or keeps the hash from being its second element. Of repeated keys
+    the last one counts if the session went through ``devpulse.session.allow_repeated_keys``.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def is_object_at(parsed: Column, path: str) -> Column:
@@ -42,13 +47,9 @@ def is_object_at(parsed: Column, path: str) -> Column:
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is exactly one JSON object (white space around it allowed).
-
-    The parser stops after the first value, so the text must also end with the object's
-    closing brace; the trimmed copy is only made when the last character is a blank.
-    """
-    ends_with_brace = text.endswith("}") | F.btrim(text, F.lit(JSON_BLANKS)).endswith("}")
-    return F.coalesce(is_object_at(parsed, "$") & ends_with_brace, F.lit(False))
+    """True when the text is exactly one JSON object (white space around it allowed)."""
+    alone = F.try_variant_get(parsed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.coalesce(is_object_at(parsed, MESSAGE) & alone, F.lit(False))
 
 
 def json_type(parsed: Column, path: str) -> Column:
@@ -67,10 +68,10 @@ def _flag(c: Column) -> Column:
 
 def event_time_millis(parsed: Column) -> Column:
     """Top-level ``ts`` as a long: an integral JSON number, or a string of ASCII digits."""
-    ts_type = json_type(parsed, "$.ts")
-    ts_text = text_at(parsed, "$.ts")
+    ts_type = json_type(parsed, f"{MESSAGE}.ts")
+    ts_text = text_at(parsed, f"{MESSAGE}.ts")
     return (
-        F.when(ts_type.isin(INTEGER_TYPES), F.try_variant_get(parsed, "$.ts", "bigint"))
+        F.when(ts_type.isin(INTEGER_TYPES), F.try_variant_get(parsed, f"{MESSAGE}.ts", "bigint"))
         .when((ts_type == "STRING") & ts_text.rlike("^[0-9]+$"), ts_text.try_cast("bigint"))
     )
 
@@ -84,7 +85,7 @@ def is_id_value(type_name: Column) -> Column:
 
 def common_fields(parsed: Column) -> Column:
     """The ``common`` object's device fields as a struct of text (null if not an object)."""
-    return F.try_variant_get(parsed, "$.common", COMMON_STRUCT)
+    return F.try_variant_get(parsed, f"{MESSAGE}.common", COMMON_STRUCT)
 
 
 def launch_reason(is_object: Column, parsed: Column, ts: Column, common: Column) -> Column:
@@ -92,8 +93,8 @@ def launch_reason(is_object: Column, parsed: Column, ts: Column, common: Column)
 
     ``ts`` is ``event_time_millis`` and ``common`` is ``common_fields`` of the message.
     """
-    ts_type = json_type(parsed, "$.ts")
-    mid_type = json_type(parsed, "$.common.mid")
+    ts_type = json_type(parsed, f"{MESSAGE}.ts")
+    mid_type = json_type(parsed, f"{MESSAGE}.common.mid")
     return (
         F.when(~is_object, F.lit("not_json_object"))
         .when(ts_type.isNull() | (ts_type == "VOID"), F.lit("missing_ts"))
@@ -105,7 +106,7 @@ def launch_reason(is_object: Column, parsed: Column, ts: Column, common: Column)
 
 def start_text(parsed: Column) -> Column:
     """The ``start`` value as text: string content, else JSON text; null if absent or null."""
-    return text_at(parsed, "$.start")
+    return text_at(parsed, f"{MESSAGE}.start")
 
 
 def is_launch(is_object: Column, parsed: Column) -> Column:
@@ -113,7 +114,7 @@ def is_launch(is_object: Column, parsed: Column) -> Column:
 
     An object ``start`` always has text, so it is recognised without rendering it.
     """
-    return is_object & (is_object_at(parsed, "$.start") | _flag(F.length(start_text(parsed)) > 0))
+    return is_object & (is_object_at(parsed, f"{MESSAGE}.start") | _flag(F.length(start_text(parsed)) > 0))
 
 
 def route(is_object: Column, parsed: Column) -> Column:

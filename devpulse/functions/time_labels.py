@@ -2,6 +2,9 @@
 
 The labels never depend on the session time zone: an instant is turned into a UTC wall
 clock (TIMESTAMP_NTZ) by integer arithmetic and then converted to the requested zone.
+
+Any long is an instant. The calendar repeats every 400 years, weekdays included, so instants
+outside the years 1 to 9999 are labelled by their twin between 2370 and 2770.
 """
 
 from __future__ import annotations
@@ -9,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+CYCLE_MILLIS = 146_097 * 86_400_000
+# From the second day of year 1 to the last but one of 9999: no time zone leads out of these years.
+COMMON_MILLIS = (-62_135_510_400_000, 253_402_214_400_000)
 
 
 def _epoch() -> Column:
@@ -16,8 +22,9 @@ def _epoch() -> Column:
 
 
 def wall_clock_from_millis(millis: Column, tz: str) -> Column:
-    """Local wall-clock time in ``tz`` of epoch milliseconds."""
-    utc = F.timestamp_add("MILLISECOND", millis, _epoch())
+    """Local wall-clock time in ``tz`` of epoch milliseconds, or of their twin (see above)."""
+    twin = F.pmod(millis, F.lit(CYCLE_MILLIS)) + F.lit(CYCLE_MILLIS)
+    utc = F.timestamp_add("MILLISECOND", F.when(millis.between(*COMMON_MILLIS), millis).otherwise(twin), _epoch())
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
@@ -37,8 +44,39 @@ def hour_label(wall_clock: Column) -> Column:
     return F.lpad(F.hour(wall_clock).cast("string"), 2, "0")
 
 
+def _with_year(year: Column, day: Column) -> Column:
+    """The label ``day`` (of a four-digit year) with another year; at least four digits."""
+    digits = F.when(year.between(0, 999), F.lpad(year.cast("string"), 4, "0")).otherwise(year.cast("string"))
+    return F.concat(digits, F.right(day, F.lit(6)))
+
+
+def _year(day: Column) -> Column:
+    return F.left(day, F.length(day) - 6).cast("bigint")
+
+
 def event_day(millis: Column, tz: str = "UTC") -> Column:
-    return day_label(wall_clock_from_millis(millis, tz))
+    """Day of epoch milliseconds in ``tz``; years above 9999 have more digits and no sign."""
+    day = day_label(wall_clock_from_millis(millis, tz))
+    cycle = F.lit(CYCLE_MILLIS)
+    cycles = F.round(millis / cycle - F.pmod(millis, cycle) / cycle).cast("bigint") - 1
+    return F.when(millis.between(*COMMON_MILLIS), day).otherwise(_with_year(_year(day) + cycles * 400, day))
+
+
+def add_days(day: Column, days: Column | int) -> Column:
+    """The label of the day that is ``days`` after ``day``, for labels of any year."""
+    twin_year = F.pmod(_year(day), F.lit(400)) + 2000
+    moved = F.date_add(F.to_date(_with_year(twin_year, day)), days)
+    return _with_year(_year(day) + F.year(moved) - twin_year, moved.cast("string"))
+
+
+def month_label(day: Column) -> Column:
+    """'yyyy-MM' of a day label."""
+    return F.left(day, F.length(day) - 3)
+
+
+def day_order(day: Column) -> Column:
+    """Sorts day labels by time: a year with more digits is later."""
+    return F.struct(F.length(day), day)
 
 
 def event_hour(millis: Column, tz: str = "UTC") -> Column:
@@ -51,15 +89,19 @@ def arrival_day(ts: Column, tz: str = "UTC") -> Column:
 
 
 def day_start_instant(day: Column, tz: str = "UTC") -> Column:
-    """The instant (TIMESTAMP) of midnight at the start of ``day`` in ``tz``."""
-    midnight = F.to_date(day).cast("timestamp_ntz")
+    """The instant (TIMESTAMP) of midnight at the start of ``day`` in ``tz``.
+
+    Days after the year 9998 count as days of that year, so that every label has an instant.
+    """
+    known = _with_year(F.greatest(F.lit(2), F.least(F.lit(9998), _year(day))), day)
+    midnight = F.coalesce(F.try_to_date(known), F.to_date(F.lit("9998-03-01"))).cast("timestamp_ntz")
     utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), midnight)
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), utc_wall))
 
 
 def day_end_instant(day: Column, tz: str = "UTC") -> Column:
     """The instant (TIMESTAMP) of midnight after ``day`` in ``tz``."""
-    return day_start_instant(F.date_add(F.to_date(day), 1).cast("string"), tz)
+    return day_start_instant(add_days(day, 1), tz)
 
 
 def epoch_millis(ts: Column) -> Column:

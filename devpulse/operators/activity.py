@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from devpulse.functions import time_labels as tl
+
 
 def daily_device_set(launches: DataFrame) -> DataFrame:
     """Distinct ``(dt, mid)`` pairs: the state that decides whether a launch is new."""
@@ -48,8 +50,8 @@ def dau_rollup_channel_version(winners: DataFrame) -> DataFrame:
 def device_first_seen_day(launches: DataFrame) -> DataFrame:
     """Per device: first and last active day, distinct active days and launches."""
     return launches.groupBy("mid").agg(
-        F.min("dt").alias("first_dt"),
-        F.max("dt").alias("last_dt"),
+        F.min_by("dt", tl.day_order(F.col("dt"))).alias("first_dt"),
+        F.max_by("dt", tl.day_order(F.col("dt"))).alias("last_dt"),
         F.count_distinct("dt").alias("active_days"),
         F.count("*").alias("launches"),
     )
@@ -58,7 +60,7 @@ def device_first_seen_day(launches: DataFrame) -> DataFrame:
 def new_devices_per_day(device_days: DataFrame) -> DataFrame:
     """Active, new and returning devices per day from distinct ``(dt, mid)`` pairs."""
     active = device_days.groupBy("dt").agg(F.count("*").alias("active"))
-    first_days = device_days.groupBy("mid").agg(F.min("dt").alias("dt"))
+    first_days = device_days.groupBy("mid").agg(F.min_by("dt", tl.day_order(F.col("dt"))).alias("dt"))
     new = first_days.groupBy("dt").agg(F.count("*").alias("new_devices"))
     return (
         active.join(new, "dt", "left")
@@ -71,7 +73,7 @@ def next_day_retention(device_days: DataFrame) -> DataFrame:
     """Share of each day's devices that are active again on the next calendar day."""
     today = device_days.select("dt", "mid")
     tomorrow = device_days.select(
-        F.date_sub(F.to_date("dt"), 1).cast("string").alias("dt"), "mid", F.lit(1).alias("_back")
+        tl.add_days(F.col("dt"), -1).alias("dt"), "mid", F.lit(1).alias("_back")
     )
     joined = today.join(tomorrow, ["dt", "mid"], "left")
     return (
@@ -88,9 +90,8 @@ def rolling_active_devices(device_days: DataFrame, days: int = 7) -> DataFrame:
     day is one ordinary aggregation; only end days that have data are kept.
     """
     ends = device_days.select(
-        F.explode(F.sequence(F.to_date("dt"), F.date_add(F.to_date("dt"), days - 1))).alias("_end"),
-        "mid",
-    ).select(F.col("_end").cast("string").alias("dt"), "mid")
+        "dt", "mid", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_later")
+    ).select(tl.add_days(F.col("dt"), F.col("_later")).alias("dt"), "mid")
     counted = ends.distinct().groupBy("dt").agg(F.count("*").alias("devices_7d"))
     present = device_days.select("dt").distinct()
     return counted.join(present, "dt")
@@ -99,7 +100,7 @@ def rolling_active_devices(device_days: DataFrame, days: int = 7) -> DataFrame:
 def monthly_active_devices(device_days: DataFrame) -> DataFrame:
     """Distinct devices and active days per calendar month ('yyyy-MM')."""
     return (
-        device_days.withColumn("month", F.substring("dt", 1, 7))
+        device_days.withColumn("month", tl.month_label(F.col("dt")))
         .groupBy("month")
         .agg(F.count_distinct("mid").alias("devices"), F.count_distinct("dt").alias("active_days"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from devpulse.functions import json_fields as jf
+from devpulse.session import allow_repeated_keys
 from devpulse.functions import time_labels as tl
 from devpulse.operators.ranking import positions_in_order
 
@@ -24,6 +25,7 @@ def with_parsed_body(requests: DataFrame) -> DataFrame:
     ``_object`` depends on the non-deterministic task id (always true), which keeps later
     filters on routes and fields above the parse, so each body is parsed once.
     """
+    allow_repeated_keys(requests.sparkSession)
     parsed = requests.withColumn("_json", jf.parse(F.col("body"))).withColumn(
         "_task", F.spark_partition_id()
     )
@@ -111,10 +113,10 @@ def field_profile(requests: DataFrame) -> DataFrame:
     """Per top-level key and ``common.`` key: requests having it, null and string values."""
     objects = with_parsed_body(requests).where("_object")
     top = objects.select(
-        F.explode(F.try_variant_get("_json", "$", "map<string,variant>")).alias("path", "_v")
+        F.explode(F.try_variant_get("_json", jf.MESSAGE, "map<string,variant>")).alias("path", "_v")
     )
     common = objects.select(
-        F.explode(F.try_variant_get("_json", "$.common", "map<string,variant>")).alias("_k", "_v")
+        F.explode(F.try_variant_get("_json", f"{jf.MESSAGE}.common", "map<string,variant>")).alias("_k", "_v")
     ).select(F.concat(F.lit("common."), "_k").alias("path"), "_v")
     fields = top.unionByName(common)
     return fields.groupBy("path").agg(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions import json_fields as jf
 from devpulse.functions import time_labels as tl
+from devpulse.session import allow_repeated_keys
 
 # Arrival order of broker records: append time, then partition, then offset.
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
@@ -27,6 +28,7 @@ def parse_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
     Keeps every input column. ``mid, uid, ar, ch, vc`` are the ``common`` fields as text,
     ``start`` is the start value as text and ``ts`` the event time in epoch milliseconds.
     """
+    allow_repeated_keys(records.sparkSession)
     value = F.col(value_col)
     # The task id is non-deterministic, so the optimizer cannot push filters below the
     # projection that holds it; ``reason`` depends on it (always true), so filters on the

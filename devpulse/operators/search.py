@@ -36,14 +36,19 @@ def term_filter(docs: DataFrame, value: str, array: str = "actorList", field: st
 
 
 def bool_filter(
-    docs: DataFrame, must: Sequence[str] = (), filters: Sequence[str] = ()
+    docs: DataFrame, must: Sequence[str] = (), filters: Sequence[str] = (), ids: Sequence[int] = ()
 ) -> DataFrame:
-    """AND of text-match clauses on ``name`` and exact actor clauses; no clause keeps all."""
+    """AND of text-match clauses on ``name``, exact actor clauses and clauses on ``id``.
+
+    Without clauses all documents stay.
+    """
     condition: Column = F.lit(True)
     for q in must:
         condition = condition & matches_text(F.col("name"), q)
     for actor in filters:
         condition = condition & has_element(F.col("actorList"), "name", actor)
+    for value in ids:
+        condition = condition & (F.col("id") == F.lit(value))
     return docs.where(condition)
 
 

@@ -51,7 +51,7 @@ def quarantine_app_logs(spark: SparkSession, base_dir: str, topic: str = LAUNCH_
     )
     path = scratch_path(spark, "quarantine")
     overwrite_partitions(rejected, path, ["reason"])
-    return spark.read.parquet(path).select("partition", "offset", "value", "reason")
+    return spark.read.schema(rejected.schema).parquet(path).select("partition", "offset", "value", "reason")
 
 
 def quarantine_reason_counts(spark: SparkSession, base_dir: str, topic: str = LAUNCH_TOPIC) -> DataFrame:
@@ -215,7 +215,7 @@ def offset_ranges(spark: SparkSession, base_dir: str, topic: str = LAUNCH_TOPIC)
     ranges = offsets.offset_ranges(launch_records(spark, base_dir, topic))
     path = scratch_path(spark, "offset_ranges")
     overwrite_partitions(ranges, path, ["partition"])
-    return spark.read.parquet(path).select(
+    return spark.read.schema(ranges.schema).parquet(path).select(
         "batch_id", "partition", "from_offset", "until_offset", "records"
     )
 

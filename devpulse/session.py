@@ -1,4 +1,4 @@
-"""Where jobs put intermediate and output data when the caller names no location."""
+"""Session settings that jobs rely on, and where they put data when the caller names no location."""
 
 from __future__ import annotations
 
@@ -11,6 +11,11 @@ from pyspark.sql import SparkSession
 _log = logging.getLogger(__name__)
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Lets JSON objects repeat a key, as the standard does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

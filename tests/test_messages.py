@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from devpulse.functions import time_labels as tl
-from devpulse.operators import collector, launches
+from devpulse.operators import activity, collector, launches
 
 # Request bodies made up for the test, each with its expected route.
 ROUTES = [
@@ -33,6 +33,12 @@ ROUTES = [
     ('{"start":{}', "quarantine"),
     ('"a string"', "quarantine"),
     ("{'start': 1}", "quarantine"),
+    ('{"start":{}}{}', "quarantine"),
+    ('{"start":{}}}', "quarantine"),
+    ('{"start":{}} x }', "quarantine"),
+    ("{},{}", "quarantine"),
+    ("{}]", "quarantine"),
+    ('{"start":"","start":"x"}', "launch"),
 ]
 
 
@@ -112,6 +118,39 @@ def test_day_boundaries(spark, ts, tz, day, hour):
     assert (r.d, r.h) == (day, hour)
 
 
+FAR_DAYS = [
+    (1612137600000, "2021-02-01"),
+    (253402300800000, "10000-01-01"),
+    (1612137600000000, "53056-08-10"),
+    (1612137600000000000, None),
+    (2**63 - 1, "292278994-08-17"),
+    (-(2**63), None),
+]
+
+
+def test_every_long_has_a_day_and_an_hour(spark):
+    times = spark.createDataFrame([(t,) for t, _ in FAR_DAYS], "ts BIGINT")
+    day = tl.event_day(F.col("ts"), "UTC")
+    rows = times.select(
+        "ts", day.alias("dt"), tl.event_hour(F.col("ts"), "UTC").alias("hr"), tl.add_days(day, 31).alias("later"),
+        tl.month_label(day).alias("month"), tl.day_end_instant(day).alias("ends"),
+    ).collect()
+    got = {r.ts: r for r in rows}
+    for ts, want in FAR_DAYS:
+        assert want is None or got[ts].dt == want
+        assert got[ts].hr == f"{ts // 3_600_000 % 24:02d}" and got[ts].ends is not None
+    assert (got[253402300800000].later, got[253402300800000].month) == ("10000-02-01", "10000-01")
+    assert got[1612137600000].later == "2021-03-04"
+
+
+def test_first_seen_day_orders_long_years(spark):
+    days = spark.createDataFrame([("2021-02-01", "a"), ("10000-01-01", "a")], "dt STRING, mid STRING")
+    seen = activity.device_first_seen_day(days).first()
+    assert (seen.first_dt, seen.last_dt) == ("2021-02-01", "10000-01-01")
+    assert {r.dt: r.returning for r in activity.new_devices_per_day(days).collect()} == {"2021-02-01": 0, "10000-01-01": 1}
+    assert activity.rolling_active_devices(days).count() == activity.next_day_retention(days).count() == 2
+
+
 def test_first_launch_uses_arrival_order(spark):
     # Made-up launches of FIXTURES-style devices: an earlier event that arrives later loses.
     base = dt.datetime(2021, 2, 1, 10, 0, 0)

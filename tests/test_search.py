@@ -58,6 +58,11 @@ def test_no_clause_keeps_everything(spark):
     assert search.bool_filter(docs(spark)).count() == len(DOCS)
 
 
+def test_numeric_clause_joins_the_others(spark):
+    hits = search.bool_filter(docs(spark), ["red"], ["zhang han yu"], [2])
+    assert [r.doc_id for r in hits.collect()] == ["d2"]
+
+
 def test_hit_line(spark):
     line = search.with_hit_line(docs(spark).where("doc_id = 'd8'")).first().line
     assert line == '(id,8),(name,red_river 红海行动),(doubanScore,6.0),(actorList,[{"name":null}])'
