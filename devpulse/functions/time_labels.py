@@ -44,29 +44,25 @@ def hour_label(wall_clock: Column) -> Column:
     return F.lpad(F.hour(wall_clock).cast("string"), 2, "0")
 
 
-def _with_year(year: Column, day: Column) -> Column:
-    """The label ``day`` (of a four-digit year) with another year; at least four digits."""
-    digits = F.when(year.between(0, 999), F.lpad(year.cast("string"), 4, "0")).otherwise(year.cast("string"))
-    return F.concat(digits, F.right(day, F.lit(6)))
-
-
 def _year(day: Column) -> Column:
     return F.left(day, F.length(day) - 6).cast("bigint")
 
 
 def event_day(millis: Column, tz: str = "UTC") -> Column:
     """Day of epoch milliseconds in ``tz``; years above 9999 have more digits and no sign."""
-    day = day_label(wall_clock_from_millis(millis, tz))
-    cycle = F.lit(CYCLE_MILLIS)
+    wall, cycle = wall_clock_from_millis(millis, tz), F.lit(CYCLE_MILLIS)
     cycles = F.round(millis / cycle - F.pmod(millis, cycle) / cycle).cast("bigint") - 1
-    return F.when(millis.between(*COMMON_MILLIS), day).otherwise(_with_year(_year(day) + cycles * 400, day))
+    far = F.concat((F.year(wall) + cycles * 400).cast("string"), F.date_format(wall, "-MM-dd"))
+    return F.when(millis.between(*COMMON_MILLIS), day_label(wall)).otherwise(far)
 
 
 def add_days(day: Column, days: Column | int) -> Column:
     """The label of the day that is ``days`` after ``day``, for labels of any year."""
+    near = F.date_add(F.try_to_date(day), days).cast("string")
     twin_year = F.pmod(_year(day), F.lit(400)) + 2000
-    moved = F.date_add(F.to_date(_with_year(twin_year, day)), days)
-    return _with_year(_year(day) + F.year(moved) - twin_year, moved.cast("string"))
+    moved = F.date_add(F.to_date(F.concat(twin_year.cast("string"), F.right(day, F.lit(6)))), days)
+    far = F.concat((_year(day) + F.year(moved) - twin_year).cast("string"), F.date_format(moved, "-MM-dd"))
+    return F.when((F.length(day) == 10) & ~day.startswith("9999"), near).otherwise(far)
 
 
 def month_label(day: Column) -> Column:
@@ -88,20 +84,25 @@ def arrival_day(ts: Column, tz: str = "UTC") -> Column:
     return day_label(wall_clock_from_timestamp(ts, tz))
 
 
-def day_start_instant(day: Column, tz: str = "UTC") -> Column:
-    """The instant (TIMESTAMP) of midnight at the start of ``day`` in ``tz``.
+def _known_date(day: Column) -> Column:
+    """DATE of a day label; days outside the years 1 to 9999 count as near the ends of these."""
+    end = F.when(day.startswith("-"), F.lit("0001-01-03")).otherwise(F.lit("9999-12-29"))
+    return F.coalesce(F.when(F.length(day) == 10, F.try_to_date(day)), F.to_date(end))
+
 
-    Days after the year 9998 count as days of that year, so that every label has an instant.
-    """
-    known = _with_year(F.greatest(F.lit(2), F.least(F.lit(9998), _year(day))), day)
-    midnight = F.coalesce(F.try_to_date(known), F.to_date(F.lit("9998-03-01"))).cast("timestamp_ntz")
-    utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), midnight)
+def _midnight_instant(date: Column, tz: str) -> Column:
+    utc_wall = F.convert_timezone(F.lit(tz), F.lit("UTC"), date.cast("timestamp_ntz"))
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), utc_wall))
 
 
+def day_start_instant(day: Column, tz: str = "UTC") -> Column:
+    """The instant (TIMESTAMP) of midnight at the start of ``day`` in ``tz``."""
+    return _midnight_instant(_known_date(day), tz)
+
+
 def day_end_instant(day: Column, tz: str = "UTC") -> Column:
     """The instant (TIMESTAMP) of midnight after ``day`` in ``tz``."""
-    return day_start_instant(add_days(day, 1), tz)
+    return _midnight_instant(F.date_add(_known_date(day), 1), tz)
 
 
 def epoch_millis(ts: Column) -> Column:

@@ -122,22 +122,22 @@ FAR_DAYS = [
     (1612137600000, "2021-02-01"),
     (253402300800000, "10000-01-01"),
     (1612137600000000, "53056-08-10"),
-    (1612137600000000000, None),
+    (1612137600000000000, "51088576-11-04"),
     (2**63 - 1, "292278994-08-17"),
-    (-(2**63), None),
+    (-(2**63), "-292275055-05-16"),
 ]
 
 
 def test_every_long_has_a_day_and_an_hour(spark):
     times = spark.createDataFrame([(t,) for t, _ in FAR_DAYS], "ts BIGINT")
-    day = tl.event_day(F.col("ts"), "UTC")
-    rows = times.select(
-        "ts", day.alias("dt"), tl.event_hour(F.col("ts"), "UTC").alias("hr"), tl.add_days(day, 31).alias("later"),
+    day = F.col("dt")
+    rows = times.withColumn("dt", tl.event_day(F.col("ts"), "UTC")).select(
+        "ts", "dt", tl.event_hour(F.col("ts"), "UTC").alias("hr"), tl.add_days(day, 31).alias("later"),
         tl.month_label(day).alias("month"), tl.day_end_instant(day).alias("ends"),
     ).collect()
     got = {r.ts: r for r in rows}
     for ts, want in FAR_DAYS:
-        assert want is None or got[ts].dt == want
+        assert got[ts].dt == want
         assert got[ts].hr == f"{ts // 3_600_000 % 24:02d}" and got[ts].ends is not None
     assert (got[253402300800000].later, got[253402300800000].month) == ("10000-02-01", "10000-01")
     assert got[1612137600000].later == "2021-03-04"
