@@ -111,7 +111,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     segments = staged(texts.mapInArrow(cut, "_doc long, _key long, anchor long, start int, count int"), "segments")
     repeated = segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    repeated = repeated.select("anchor", (F.col("n") > FREQUENT).alias("frequent"))
+    # Written first: a join that reads its two shuffles directly can split a frequent anchor.
+    repeated = staged(repeated.select("anchor", (F.col("n") > FREQUENT).alias("frequent")), "repeated-anchors")
     candidates = segments.join(repeated, "anchor").groupBy("_doc", "_key")
     candidates = staged(
         candidates.agg(F.array_distinct(F.collect_list(F.struct("start", "count", "anchor", "frequent"))).alias("segments")),
