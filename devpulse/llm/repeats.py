@@ -115,7 +115,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     repeated = staged(repeated.select("anchor", (F.col("n") > FREQUENT).alias("frequent")), "repeated-anchors")
     candidates = segments.join(repeated, "anchor").groupBy("_doc", "_key")
     candidates = staged(
-        candidates.agg(F.array_distinct(F.collect_list(F.struct("start", "count", "anchor", "frequent"))).alias("segments")),
+        candidates.agg(F.collect_set(F.struct("start", "count", "anchor", "frequent")).alias("segments")),
         "repeated-segments",
     )
 
