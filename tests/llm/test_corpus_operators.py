@@ -90,6 +90,15 @@ def test_near_duplicates_form_classes(documents, nothing):
     assert near_duplicates.classes(nothing).count() == 0
 
 
+def test_near_copies_of_a_large_family_are_linked(spark):
+    """Each made-up copy has its own edits, so what the family shares is frequent and weighs little."""
+    base = [f"b{i}" for i in range(500)]
+    copies = [" ".join(f"edit{c}" if i % 125 == c else w for i, w in enumerate(base)) for c in range(100)]
+    table = spark.createDataFrame(list(enumerate(copies + [prose(60) for _ in range(200)])), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(table).collect()}
+    assert got == {i: 0 if i < 100 else i for i in range(300)}
+
+
 def test_no_two_nodes_of_a_band_stay_uncompared(spark):
     """Nodes are alike only when they are neighbours, so pivots alone would miss most links."""
     signed = spark.createDataFrame([(i, i // 20) for i in range(40)] + [(i, 9) for i in range(200, 230, 2)], "node long, band long")
