@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 
 from compare import spark_rows
 from devpulse import schemas
-from devpulse.plans import collector_jobs, dau_jobs
-from devpulse.sinks.first_launches import AUDIT_TABLE
+from devpulse.plans import collector_jobs, dau_jobs, stream_jobs
+from devpulse.sinks.first_launches import AUDIT_TABLE, QUARANTINE_TABLE
 from devpulse.sources import topics
 from devpulse.streaming import collector_stream, dau_stream
 from devpulse.streaming.runner import run_until_caught_up
@@ -70,6 +70,21 @@ def test_dau_stream_restart_and_replay_equal_batch(spark, sf001):
     assert audit.where("written > kept or kept > valid or valid > records_in").count() == 0
 
 
+def test_launches_far_ahead_are_quarantined(spark, tmp_path):
+    """Made-up launches: one on time, one 20 hours ahead, one two days ahead, one invalid."""
+    arrival = 1_700_000_000_000
+    launch = '{"common":{"mid":"%s"},"start":{"entry":"1"},"ts":%d}'
+    values = [launch % (mid, arrival + hours * 3_600_000) for mid, hours in (("a", 0), ("b", 20), ("c", 48))] + ["{bad"]
+    rows = [("app_start", 0, i, arrival, value) for i, value in enumerate(values)]
+    table = spark.createDataFrame(rows, "topic string, partition int, offset long, ms long, value string")
+    table.selectExpr("topic", "partition", "offset", "timestamp_millis(ms) as timestamp", "value").write.parquet(f"{tmp_path}/topic_records.parquet")
+    out = stream_jobs.run_watermarked_stream(spark, str(tmp_path))
+    kept = spark.read.schema(out.schema).parquet(out.table).collect()
+    bad = spark.read.schema(QUARANTINE_TABLE).parquet(out.quarantine).collect()
+    assert sorted(r["mid"] for r in kept) == ["a", "b"]
+    assert sorted((r["offset"], r["value"], r["reason"]) for r in bad) == [(2, values[2], "clock_ahead"), (3, "{bad", "not_json_object")]
+
+
 def test_collector_stream_equals_batch(spark, sf001):
     work = tempfile.mkdtemp(prefix="collector-stream-")
     landing = f"{work}/landing"
