@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import contamination, near_duplicates, neighbours, packing, quality, repeats, sharding
+from devpulse.llm import contamination, near_duplicates, neighbours, packing, periodic_runs, quality, repeats, sharding
 
 SHARDS = 40
 ACCEPTED_QUALITY = 0.3
@@ -87,3 +87,23 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = table(spark, folder, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def periodic_passages(documents: DataFrame) -> DataFrame:
+    """Each document's runs of repeated words: how many, the strongest one, and what collapsing leaves."""
+    found = periodic_runs.collapse(documents)
+    # Equal fractions of whole numbers give equal doubles.
+    strongest = F.array_min(
+        F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("less"), r["start"], r["period"], r["length"]))
+    )
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("top", strongest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

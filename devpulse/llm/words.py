@@ -80,6 +80,11 @@ def hash_words(texts: pa.Array, classes: np.ndarray = SPACED, lower: bool = Fals
     return Words(mixed((sums[ends] - sums[starts]) * _power("down", n)[starts]), starts, ends, np.searchsorted(starts, offsets), data, offsets)
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse, for hashes of other sequences."""
+    return _power("up", n), _power("down", n)
+
+
 def _power(which: str, n: int) -> np.ndarray:
     """The first ``n`` powers of the base, or of its inverse, modulo 2**64."""
     if len(_powers.get(which, ())) < n:
