@@ -6,15 +6,19 @@ parameters and returns one row for each document, piece or neighbour.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from devpulse.llm import contamination, near_duplicates, neighbours, packing, periodic_runs, quality, repeats, sharding
+from devpulse.llm import contamination, main_text, near_duplicates, neighbours, packing, periodic_runs, quality, repeats, sharding, turn_repair
 
 SHARDS = 40
 ACCEPTED_QUALITY = 0.3
+DIGESTS = pa.schema([("conv_id", pa.int64()), ("sha", pa.string())])
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +111,35 @@ def periodic_passages(documents: DataFrame) -> DataFrame:
         F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page, without what stands around it."""
+    return main_text.extract(table(spark, folder, "pages"))
+
+
+def repaired_conversations(conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for each conversation."""
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Turns come in order, so a conversation of any length is hashed as it passes.
+        last, seen = None, None
+        for batch in batches:
+            done = []
+            for conv, role, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
+                if seen is None or conv != last:
+                    if seen is not None:
+                        done.append((last, seen.hexdigest()))
+                    last, seen = conv, hashlib.sha256()
+                else:
+                    seen.update(b"\n")
+                seen.update(f"{role}:{text}".encode())
+            yield pa.RecordBatch.from_pylist([{"conv_id": c, "sha": s} for c, s in done], DIGESTS)
+        if seen is not None:
+            yield pa.RecordBatch.from_pylist([{"conv_id": last, "sha": seen.hexdigest()}], DIGESTS)
+
+    report, turns = turn_repair.repair(conversations)
+    in_order = turns.repartition("conv_id").sortWithinPartitions("conv_id", "place").select("conv_id", "role", "text")
+    digests = in_order.mapInArrow(digest, "conv_id long, sha string").withColumnRenamed("conv_id", "_id")
+    joined = report.join(digests, F.col("conv_id").eqNullSafe(F.col("_id")), "left")
+    return joined.select(*report.columns, F.coalesce("sha", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"))
