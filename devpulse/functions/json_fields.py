@@ -62,6 +62,20 @@ def text_at(parsed: Column, path: str) -> Column:
     return F.try_variant_get(parsed, path, "string")
 
 
+def exact_number(message: Column, parsed: Column, path: str, text: Column) -> Column:
+    """``text`` of the value at ``path``, as the message spells it if it is a fraction or a huge number.
+
+    Parsing turns such numbers into their shortest form, which can be that of another number too.
+    The spelling is the last one of the same value after the field's name, wherever it stands.
+    """
+    field = path.rsplit(".", 1)[1]
+    spelled = F.regexp_extract_all(message, F.lit(rf'(?<!\\)"{field}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    equal = F.filter(spelled, lambda number: number.try_cast("double") == text.try_cast("double"))
+    # Text that starts like a number sorts before a colon; most values need no look at their type.
+    reshaped = (text < ":") & json_type(parsed, path).rlike("^(DECIMAL|DOUBLE|FLOAT)")
+    return F.when(reshaped, F.coalesce(F.try_element_at(equal, F.lit(-1)), text)).otherwise(text)
+
+
 def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False))
 
@@ -72,7 +86,7 @@ def event_time_millis(parsed: Column) -> Column:
     ts_text = text_at(parsed, f"{MESSAGE}.ts")
     return (
         F.when(ts_type.isin(INTEGER_TYPES), F.try_variant_get(parsed, f"{MESSAGE}.ts", "bigint"))
-        .when((ts_type == "STRING") & ts_text.rlike("^[0-9]+$"), ts_text.try_cast("bigint"))
+        .when((ts_type == "STRING") & ts_text.rlike(r"\A[0-9]+\z"), ts_text.try_cast("bigint"))
     )
 
 
@@ -88,6 +102,11 @@ def common_fields(parsed: Column) -> Column:
     return F.try_variant_get(parsed, f"{MESSAGE}.common", COMMON_STRUCT)
 
 
+def exact_common_fields(message: Column, parsed: Column, common: Column) -> list[Column]:
+    """The device fields of ``common`` (see ``common_fields``) with numbers spelled as sent."""
+    return [exact_number(message, parsed, f"{MESSAGE}.common.{f}", common[f]).alias(f) for f in COMMON_FIELDS]
+
+
 def launch_reason(is_object: Column, parsed: Column, ts: Column, common: Column) -> Column:
     """First reason a launch message is invalid, or null when it is valid.
 

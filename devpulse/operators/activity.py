@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions import time_labels as tl
@@ -34,6 +34,16 @@ def dau_by_area(winners: DataFrame) -> DataFrame:
     )
 
 
+def clean_channel(ch: Column) -> Column:
+    """A channel name without white space around it, in lower case; null stays null."""
+    return F.lower(F.regexp_replace(ch, r"(?U)\A\s+|\s+\z", ""))
+
+
+def dau_by_channel(winners: DataFrame) -> DataFrame:
+    """Winners per day and channel, counting names together that differ in case or outer blanks."""
+    return winners.groupBy("dt", clean_channel(F.col("ch")).alias("ch")).agg(F.count("*").alias("devices"))
+
+
 def dau_rollup_channel_version(winners: DataFrame) -> DataFrame:
     """Winners by (dt, ch, vc) with subtotals per (dt, ch), per dt and overall."""
     level = (

@@ -130,4 +130,4 @@ def common_fields(requests: DataFrame) -> DataFrame:
     """Device context fields of every JSON-object request, as text."""
     objects = with_parsed_body(requests).where("_object")
     common = jf.common_fields(F.col("_json"))
-    return objects.select("req_seq", *[common[f].alias(f) for f in jf.COMMON_FIELDS])
+    return objects.select("req_seq", *jf.exact_common_fields(F.col("body"), F.col("_json"), common))

@@ -26,8 +26,8 @@ def index_inventory(docs: DataFrame, prefix: str = INDEX_PREFIX) -> DataFrame:
 
 
 def index_by_device_day(docs: DataFrame) -> DataFrame:
-    """One index row per ``(dt, mid)``: the smallest ``ts``, then the smallest index name."""
-    return first_per_key(docs, ["dt", "mid"], [F.col("ts").asc(), F.col("index_name").asc()])
+    """One index row per ``(dt, mid)``: the smallest ``ts``, then index name, then document id."""
+    return first_per_key(docs, ["dt", "mid"], [F.col(c).asc() for c in ("ts", "index_name", "doc_id")])
 
 
 def reconcile(index_rows: DataFrame, recomputed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,9 +22,13 @@ def of_topic(records: DataFrame, topic: str) -> DataFrame:
     return records.where(F.col("topic") == F.lit(topic))
 
 
-def parse_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
+def parse_messages(
+    records: DataFrame, value_col: str = "value", also: Mapping[str, Callable[[Column], Column]] | None = None
+) -> DataFrame:
     """Adds the typed envelope and a rejection ``reason`` (null for valid messages).
 
+    ``also`` names more columns, each made from the parsed message in the same pass.
+
     Keeps every input column. ``mid, uid, ar, ch, vc`` are the ``common`` fields as text,
     ``start`` is the start value as text and ``ts`` the event time in epoch milliseconds.
     """
@@ -42,12 +46,14 @@ def parse_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
             "_common": jf.common_fields(j),
         }
     )
-    kept = [c for c in records.columns if c not in ENVELOPE_COLUMNS + ["reason"]]
+    also = also or {}
+    kept = [c for c in records.columns if c not in (*ENVELOPE_COLUMNS, "reason", *also)]
     return staged.select(
         *kept,
-        *[F.col("_common")[f].alias(f) for f in jf.COMMON_FIELDS],
+        *jf.exact_common_fields(value, j, F.col("_common")),
         jf.start_text(j).alias("start"),
         F.col("ts"),
+        *[read(j).alias(name) for name, read in also.items()],
         F.when(
             F.col("_task") >= 0,
             jf.launch_reason(F.col("_object"), j, F.col("ts"), F.col("_common")),

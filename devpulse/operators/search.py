@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.functions.hit_format import hit_line
-from devpulse.functions.text_match import element_hits, has_element, matches_text
+from devpulse.functions.text_match import element_hits, has_element, matches_text, tokens
 from devpulse.operators.ranking import positions_in_order
 
 def rating_order() -> list[Column]:
@@ -68,6 +69,55 @@ def page(docs: DataFrame, offset: int = 0, size: int = 20) -> DataFrame:
     return ranked.where(F.col("rank") > offset)
 
 
+@dataclass(frozen=True)
+class Search:
+    """Clauses that a document must all satisfy: a word of each text, these values, these actors."""
+
+    number: int
+    words: Sequence[str] = ()
+    values: Sequence[tuple[str, float]] = field(default=())  # (field, value), fields id and doubanScore
+    actors: Sequence[str] = ()
+
+    def clauses(self) -> list[tuple[str, str | None, float | None]]:
+        return [("word", w, None) for w in self.words] + [(f, None, float(v)) for f, v in self.values] + [("actor", a, None) for a in self.actors]
+
+
+def _value(number: Column) -> Column:
+    """Text that is equal for equal numbers."""
+    return (number.cast("double") + F.lit(0.0)).cast("string")
+
+
+def search_many(docs: DataFrame, searches: Sequence[Search]) -> DataFrame:
+    """``search`` and the document's fields for every search and document that satisfies it.
+
+    Each document is read once, however many searches there are: its words, values and actors
+    meet an index of all clauses, and it answers the searches whose clauses it meets in full.
+    """
+    spark = docs.sparkSession
+    fields = F.struct("id", "name", "doubanScore").alias("_doc")
+    rows = [(s.number, i, *c, len(s.clauses())) for s in searches for i, c in enumerate(s.clauses())]
+    clauses = spark.createDataFrame(rows, "search int, clause int, kind string, text string, number double, clauses int")
+    terms = F.when(F.col("kind") == "word", tokens(F.col("text"))).otherwise(F.array(F.coalesce("text", _value(F.col("number")))))
+    clauses = clauses.select("search", "clause", "clauses", "kind", F.explode(terms).alias("term")).distinct()
+
+    def listed(kind: str, values: Column) -> Column:
+        known = F.coalesce(F.array_compact(values), F.array().cast("array<string>"))
+        return F.transform(F.array_distinct(known), lambda v: F.struct(F.lit(kind).alias("kind"), v.alias("term")))
+
+    found = F.concat(
+        listed("word", tokens(F.col("name"))),
+        listed("actor", F.col("actorList.name")),
+        *(listed(c, F.array(_value(F.col(c)))) for c in ("id", "doubanScore")),
+    )
+    met = docs.select("doc_id", fields, F.explode(found).alias("_term")).select("doc_id", "_doc", "_term.*").join(clauses, ["kind", "term"])
+    answers = met.groupBy("search", "clauses", "doc_id").agg(F.first("_doc").alias("_doc"), F.count_distinct("clause").alias("met"))
+    answers = answers.where(F.col("met") == F.col("clauses")).select("search", "doc_id", "_doc.*")
+    everything = [F.lit(s.number) for s in searches if not s.clauses()]
+    if not everything:
+        return answers
+    return answers.unionByName(docs.select(F.explode(F.array(*everything)).alias("search"), "doc_id", "id", "name", "doubanScore"))
+
+
 def with_hit_line(hits: DataFrame) -> DataFrame:
     return hits.withColumn(
         "line", hit_line(F.col("id"), F.col("name"), F.col("doubanScore"), F.col("actorList"))

@@ -95,7 +95,7 @@ def publish_topics(spark: SparkSession, base_dir: str, partitions: int = 4) -> D
     routed = collector.classify(ingest_raw_logs(spark, base_dir))
     records = collector.publish_records(routed, partitions)
     path = scratch_path(spark, "topics")
-    records.write.partitionBy("topic").parquet(path)
+    partitioned.append(records, path, ["topic"])
     return spark.read.schema(schemas.TOPIC_RECORDS).parquet(path).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
@@ -136,17 +136,19 @@ def collect_app_logs_job(
 ) -> CollectorOutputs:
     """Archives, routes and publishes the landing data at ``input_path``.
 
-    Sinks are written in the order topics, quarantine, archive; each skips requests it
+    Every request is archived as it came before any is parsed. Each sink skips requests it
     already holds, so rerunning after a failure at any point completes the work without
     duplicates.
     """
     out = CollectorOutputs(output_root.rstrip("/"))
     raw = tables.read_parquet(spark, input_path, schemas.RAW_LOGS)
-    # Three sinks read the routed requests; keep them instead of de-duplicating and
-    # parsing three times. Lost blocks are recomputed from the (deterministic) lineage.
-    routed = collector.classify(collector.distinct_requests(raw), tz).persist(
-        StorageLevel.MEMORY_AND_DISK
+    requests = collector.distinct_requests(raw)
+    archive_rows = requests.select("req_seq", "body", tl.arrival_day(F.col("received_at"), tz).alias("ingest_dt"))
+    partitioned.insert_new_keys(
+        spark, archive_rows, out.archive, ARCHIVE_SCHEMA, ["req_seq"], "ingest_dt"
     )
+    # Two sinks read the routed requests; lost blocks are computed again from the landing data.
+    routed = collector.classify(requests, tz).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         publish_new(spark, routed, out, partitions, launch_topic, event_topic)
         bad = launches.parse_messages(
@@ -155,10 +157,6 @@ def collect_app_logs_job(
         partitioned.insert_new_keys(
             spark, bad, out.quarantine, QUARANTINE_SCHEMA, ["req_seq"], "ingest_dt"
         )
-        archive_rows = routed.select("req_seq", "body", "ingest_dt")
-        partitioned.insert_new_keys(
-            spark, archive_rows, out.archive, ARCHIVE_SCHEMA, ["req_seq"], "ingest_dt"
-        )
     finally:
         routed.unpersist()
     return out

@@ -21,7 +21,6 @@ from devpulse.sinks import partitioned
 from devpulse.sinks.first_launches import (
     DAU_TABLE,
     FirstLaunchOutputs,
-    commit_offsets,
     write_first_launches,
 )
 from devpulse.sources import tables
@@ -47,8 +46,7 @@ def dau_batch_job(
     """Runs the daily-active job over a stored topic and commits offsets after the write."""
     out = FirstLaunchOutputs(output_root.rstrip("/"))
     records = launches.of_topic(tables.read_parquet(spark, topic_path, schemas.TOPIC_RECORDS), topic)
-    write_first_launches(spark, records, out, tz)
-    commit_offsets(records, group, out.commits)
+    write_first_launches(spark, records, out, tz, group=group)
     return out
 
 
@@ -129,19 +127,15 @@ def resume_job(
     """Restarts the daily-active job after a stop.
 
     Reads each partition from the group's saved offset, keeps first launches whose
-    ``(dt, mid)`` the existing index does not hold, writes them, and only then commits
-    the new offsets. Rerunning it, or crashing between the write and the commit, leaves
+    ``(dt, mid)`` the existing index does not hold, writes them, quarantines invalid records,
+    and only then commits the new offsets. Rerunning it, or crashing between the write and the commit, leaves
     the same rows in the target.
     """
     out = FirstLaunchOutputs(output_root.rstrip("/"))
     records = launches.of_topic(topic_records, topic)
     saved = offsets.saved_offsets(commits, group, topic)
     to_read = offsets.read_from_saved(records, saved)
-    valid = launches.valid_launches(to_read, tz)
-    firsts = launches.dau_record(launches.first_launch_per_day(valid))
-    fresh = index.unseen(firsts, seen_index).select(*out.columns)
-    partitioned.insert_new_keys(spark, fresh, out.table, DAU_TABLE, ["dt", "mid"], "dt")
-    commit_offsets(to_read, group, out.commits)
+    write_first_launches(spark, to_read, out, tz, known=seen_index, group=group)
     return out
 
 
@@ -154,6 +148,4 @@ def stream_resume(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFr
         scratch_path(spark, "resume"),
         tz=tz,
     )
-    if not partitioned.files.exists(spark, out.table):
-        return spark.createDataFrame([], schemas.DAU_RECORD)
     return read_dau(spark, out.table)

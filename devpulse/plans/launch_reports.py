@@ -120,6 +120,10 @@ def dau_by_area(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFram
     return activity.dau_by_area(winners(spark, base_dir, tz))
 
 
+def dau_by_channel(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
+    return activity.dau_by_channel(winners(spark, base_dir, tz))
+
+
 def dau_rollup_channel_version(spark: SparkSession, base_dir: str, tz: str = "UTC") -> DataFrame:
     return activity.dau_rollup_channel_version(winners(spark, base_dir, tz))
 

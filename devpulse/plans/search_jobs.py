@@ -66,6 +66,20 @@ def movie_search(
     return search.movie_search(tables.movie_docs(spark, base_dir), query, actor, offset, size)
 
 
+SEARCHES = (
+    search.Search(1, words=["red"], values=[("id", 1)], actors=["lan qiu mo"]),
+    search.Search(2, words=["red"], values=[("doubanScore", 8.0)]),
+    search.Search(3, values=[("doubanScore", 9.5)], actors=["lan qiu mo"]),
+)
+
+
+def movie_search_batch(
+    spark: SparkSession, base_dir: str, searches: Sequence[search.Search] = SEARCHES
+) -> DataFrame:
+    """The documents that answer each of many searches, from one reading of the collection."""
+    return search.search_many(tables.movie_docs(spark, base_dir), searches)
+
+
 def format_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """The default search's hits as printable lines."""
     return movie_search(spark, base_dir).select("rank", "doc_id", "line")

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from devpulse.sinks import files
 
@@ -22,15 +21,23 @@ MAX_LISTED_PARTITIONS = 100_000
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Writes ``df``, replacing only the partitions present in it."""
     (
-        df.write.mode("overwrite")
+        gathered(df, partition_cols).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
     )
 
 
+def gathered(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Rows of one partition brought together, so that a write makes few files of it.
+
+    Adaptive execution splits large partitions again, so no task gets one day's rows alone.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
 def append(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
-    writer = df.write.mode("append")
+    writer = gathered(df, partition_cols).write.mode("append")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
@@ -38,12 +45,7 @@ def append(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     """The table at ``path`` with a declared schema, or None when nothing was written yet."""
-    if not files.exists(spark, path):
-        return None
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else None
 
 
 def touched_values(df: DataFrame, col: str) -> list | None:
@@ -69,17 +71,21 @@ def insert_new_keys(
     schema: str,
     keys: Sequence[str],
     partition_col: str,
+    tables: Sequence[str] = (),
+    below: Sequence[str] = (),
 ) -> None:
     """Appends the rows whose key is not yet in the table.
 
-    A replay of the same rows appends nothing, so the write is idempotent.
+    A replay of the same rows appends nothing, so the write is idempotent. Columns in ``tables``
+    split the rows into folders above the partitions, each a table of its own; those in ``below``
+    split the partitions.
     """
     existing = read_table(spark, path, schema)
     fresh = rows
     if existing is not None:
         seen = rows_in_partitions(existing, rows, partition_col).select(*keys)
         fresh = rows.join(seen, list(keys), "left_anti")
-    append(fresh, path, [partition_col])
+    append(fresh, path, [*tables, partition_col, *below])
 
 
 def upsert(
@@ -96,13 +102,15 @@ def upsert(
     Only the partitions that ``source`` touches are rewritten; the merged rows are staged
     under ``staging_path`` before they replace the target. An empty source changes nothing.
     """
-    existing = read_table(spark, path, schema)
     columns = spark.createDataFrame([], schema).columns
+    source.select(*columns).write.mode("overwrite").parquet(f"{staging_path}/source")
+    source = spark.read.schema(schema).parquet(f"{staging_path}/source")
+    existing = read_table(spark, path, schema)
     merged = source.select(*columns)
     if existing is not None:
         current = rows_in_partitions(existing, source, partition_col)
         kept = current.join(source.select(*keys), list(keys), "left_anti")
         merged = merged.unionByName(kept.select(*columns))
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
-    staged = spark.read.schema(schema).parquet(staging_path)
+    merged.write.mode("overwrite").parquet(f"{staging_path}/merged")
+    staged = spark.read.schema(schema).parquet(f"{staging_path}/merged")
     overwrite_partitions(staged.select(*columns), path, [partition_col])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from devpulse.functions import time_labels as tl
 from devpulse.operators import activity, collector, launches
+from devpulse.plans import collector_jobs
 
 # Request bodies made up for the test, each with its expected route.
 ROUTES = [
@@ -55,6 +56,11 @@ LAUNCHES = [
     ('{"common":{"mid":"a"},"start":{},"ts":"1612137600000"}', None, "a", 1612137600000),
     ('{"common":{"mid":7},"start":{},"ts":1612137600000}', None, "7", 1612137600000),
     ('{"common":{"mid":" A "},"ts":5}', None, " A ", 5),
+    ('{"common":{"mid":1.50},"ts":5}', None, "1.50", 5),
+    ('{"page":{"mid":1.5},"common":{"mid" : 1e3},"ts":5}', None, "1e3", 5),
+    ('{"common":{"mid":123456789012345678901234567890123456789012},"ts":5}', None, "123456789012345678901234567890123456789012", 5),
+    ('{"common":{"mid":"1.50","uid":1.5},"ts":5}', None, "1.50", 5),
+    ('{"common":{"mid":"a"},"ts":"5\\n"}', "bad_ts", None, None),
     ('{"common":{"mid":"a"}}', "missing_ts", None, None),
     ('{"common":{"mid":"a"},"ts":null}', "missing_ts", None, None),
     ('{"common":{"mid":"a"},"ts":1.9}', "bad_ts", None, None),
@@ -164,3 +170,29 @@ def test_first_launch_uses_arrival_order(spark):
     df = spark.createDataFrame(rows, "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, value STRING")
     won = launches.first_launch_per_day(launches.valid_launches(df)).collect()
     assert sorted((r.mid, r.partition, r.offset) for r in won) == [("a", 0, 1), ("b", 1, 3)]
+
+
+def test_channels_are_counted_together(spark):
+    names = ["web", " Web\u00a0", "WEB\n", "w eb", None, "", " \t\u3000"]
+    table = spark.createDataFrame([("2021-02-01", n) for n in names], "dt string, ch string")
+    got = {r["ch"]: r["devices"] for r in activity.dau_by_channel(table).collect()}
+    assert got == {"web": 3, "w eb": 1, None: 1, "": 2}
+
+
+def test_requests_are_archived_before_any_is_parsed(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2021, 2, 1, 10)
+    rows = [(i, "logc-01", at, body) for i, body in enumerate(["{bad", "", '{"start":{}}'])]
+    table = spark.createDataFrame(rows, "req_seq BIGINT, collector STRING, received_at TIMESTAMP, body STRING")
+    table.write.parquet(f"{tmp_path}/landing")
+
+    def broken(*_):
+        raise RuntimeError("made to fail")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(collector, "classify", broken)
+        with pytest.raises(RuntimeError):
+            collector_jobs.collect_app_logs_job(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    archive = spark.read.parquet(f"{tmp_path}/out/archive")
+    assert sorted((r["req_seq"], r["body"]) for r in archive.collect()) == [(i, r[3]) for i, r in enumerate(rows)]
+    out = collector_jobs.collect_app_logs_job(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    assert sorted(r["route"] for r in collector_jobs.collected_requests(spark, out).collect()) == ["launch", "quarantine", "quarantine"]

@@ -74,3 +74,27 @@ def test_dotted_capital_stays_in_its_word(spark):
     titles = spark.createDataFrame([("İstanbul nights",)], "name string")
     hits = titles.select(*(text_match.matches_text(F.col("name"), q).alias(q) for q in ("stanbul", "NIGHTS", "İstanbul")))
     assert tuple(hits.first()) == (False, True, True)
+
+
+def test_many_searches_equal_single_ones(spark):
+    table = docs(spark)
+    actor, red = "zhang han yu", "deep RED"
+    searches = [
+        search.Search(1, words=[red], actors=[actor]),
+        search.Search(2, words=[red, "red river"], values=[("doubanScore", 8.5)]),
+        search.Search(3),
+        search.Search(4, values=[("id", 3)]),
+        search.Search(5, values=[("id", 3.5)]),
+        search.Search(6, words=["!"]),
+        search.Search(7, words=["red"], actors=[actor, "zhang yi"]),
+    ]
+    got = search.search_many(table, searches).collect()
+    singles = {
+        1: search.bool_filter(table, [red], [actor]),
+        2: search.bool_filter(table, [red, "red river"]).where("doubanScore = 8.5"),
+        3: table,
+        4: search.match_value(table, 3),
+        7: search.bool_filter(table, ["red"], [actor, "zhang yi"]),
+    }
+    want = {(n, r["doc_id"], r["id"], r["name"], r["doubanScore"]) for n, found in singles.items() for r in found.collect()}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 
 from compare import spark_rows
 from devpulse import schemas
-from devpulse.plans import collector_jobs, dau_jobs, stream_jobs
+from devpulse.operators import collector, index, launches
+from devpulse.plans import collector_jobs, dau_jobs, launch_reports, offset_reports, stream_jobs
 from devpulse.sinks.first_launches import AUDIT_TABLE, QUARANTINE_TABLE
-from devpulse.sources import topics
-from devpulse.streaming import collector_stream, dau_stream
+from devpulse.sources import tables, topics
+from devpulse.streaming import broker, collector_stream, dau_stream, first_seen, progress
 from devpulse.streaming.runner import run_until_caught_up
 
 
@@ -34,6 +37,125 @@ def _run_dau(spark, landing, root):
     return out
 
 
+def _forget_last_commit(checkpoint):
+    """Leaves a checkpoint as a crash between a batch's write and its commit would."""
+    commits = f"{checkpoint}/commits"
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{commits}/{name}"):
+            os.remove(f"{commits}/{name}")
+
+
+def _launch_slices(sf, folder, parts, only=None):
+    """The launch topic in arrival order as files ``folder``/part-*.parquet; ``only`` picks some of them."""
+    os.makedirs(folder, exist_ok=True)
+    table = pq.read_table(f"{sf}/topic_records.parquet")
+    table = table.filter(pc.equal(table["topic"], "app_start"))
+    table = table.sort_by([(c, "ascending") for c in ("timestamp", "partition", "offset")])
+    bounds = [round(i * table.num_rows / parts) for i in range(parts + 1)]
+    for i in only or range(parts):
+        pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), f"{folder}/part-{i:03d}.parquet")
+
+
+def test_continued_stream_equals_resume_after_restart_and_replay(spark, sf001, tmp_path):
+    landing, root = f"{tmp_path}/landing", f"{tmp_path}/out"
+    earlier = dau_stream.Resumption(tables.consumer_offsets(spark, sf001), tables.dau_docs(spark, sf001))
+
+    def run():
+        job = dau_stream.start_daily_active_job(spark, landing, root, trigger=None, resume=earlier, max_files_per_trigger=1)
+        run_until_caught_up(job)
+
+    _launch_slices(sf001, landing, 5, range(3))
+    run()
+    _launch_slices(sf001, landing, 5, range(3, 5))
+    run()
+    _forget_last_commit(f"{root}/_checkpoint")
+    run()
+    out, cols = dau_stream.dau_outputs(root), schemas.DAU_RECORD_COLUMNS
+    got = spark.read.schema(out.stored).parquet(out.table)
+    assert spark_rows(got.where("batch_id >= 0"), cols) == spark_rows(dau_jobs.stream_resume(spark, sf001), cols)
+    known = index.index_by_device_day(tables.dau_docs(spark, sf001))
+    assert spark_rows(got.where("batch_id < 0"), cols) == spark_rows(known, cols)
+    read = offset_reports.read_from_saved_offsets(spark, sf001)
+    bad = launches.rejected_launches(read).select("partition", "offset", "reason")
+    assert bad.count() > 0
+    assert spark_rows(spark.read.parquet(out.quarantine), bad.columns) == spark_rows(bad, bad.columns)
+
+
+def test_resume_quarantines_invalid_records(spark, sf001, tmp_path):
+    read = offset_reports.read_from_saved_offsets(spark, sf001)
+    for _ in range(2):
+        out = dau_jobs.resume_job(
+            spark, tables.topic_records(spark, sf001), tables.consumer_offsets(spark, sf001), tables.dau_docs(spark, sf001), str(tmp_path)
+        )
+    bad = launches.rejected_launches(read).select("partition", "offset", "reason")
+    assert spark_rows(spark.read.parquet(out.quarantine), bad.columns) == spark_rows(bad, bad.columns)
+
+
+def test_streaming_state_emits_each_device_once_after_restart_and_replay(spark, sf001, tmp_path):
+    landing, out = f"{tmp_path}/landing", dau_stream.emitted_outputs(f"{tmp_path}/out")
+
+    def run():
+        valid = launches.valid_launches(topics.topic_stream(spark, landing, "app_start", max_files_per_trigger=1))
+        run_until_caught_up(first_seen.start_first_seen_stream(valid, out, f"{out.root}/_checkpoint", trigger=None))
+
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", first_seen.ROCKSDB)
+    try:
+        _launch_slices(sf001, landing, 4, range(2))
+        run()
+        _launch_slices(sf001, landing, 4, range(2, 4))
+        run()
+        _forget_last_commit(f"{out.root}/_checkpoint")
+        run()
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+    cols = ["partition", "offset", "mid", "uid", "ar", "ch", "vc", "dt", "hr", "ts"]
+    expected = launch_reports.first_launch_per_day(spark, sf001)
+    assert spark_rows(spark.read.schema(out.stored).parquet(out.table), cols) == spark_rows(expected, cols)
+
+
+def test_totals_are_reported_without_a_pass_of_their_own(spark, sf001, tmp_path):
+    seen = {}
+    listener = progress.MessageTotals(lambda query, batch, totals: seen.update({batch: totals}))
+    spark.streams.addListener(listener)
+    try:
+        _launch_slices(sf001, f"{tmp_path}/landing", 3)
+        out = _run_dau(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+        for _ in range(100):
+            if len(seen) == 3:
+                break
+            time.sleep(0.1)
+    finally:
+        spark.streams.removeListener(listener)
+    audit = spark.read.schema(AUDIT_TABLE).parquet(out.audit).groupBy("batch_id").sum("records_in", "valid").collect()
+    assert {r[0]: (r[1], r[2]) for r in audit} == {b: (t["records_in"], t["valid"]) for b, t in seen.items()}
+
+
+def test_published_messages_survive_a_restart(spark, sf001, tmp_path):
+    landing, table = f"{tmp_path}/landing", f"{tmp_path}/messages"
+    os.makedirs(landing)
+    raw = pq.read_table(f"{sf001}/raw_logs.parquet")
+    half = raw.num_rows // 2
+
+    def run():
+        sent = broker.messages(topics.landing_stream(spark, landing, max_files_per_trigger=1))
+        run_until_caught_up(broker.start_publishing(sent, f"{tmp_path}/_checkpoint", table=table, trigger=None))
+
+    pq.write_table(raw.slice(0, half), f"{landing}/a.parquet")
+    run()
+    # The second file repeats rows of the first.
+    pq.write_table(raw.slice(half - 100), f"{landing}/b.parquet")
+    run()
+    _forget_last_commit(f"{tmp_path}/_checkpoint")
+    run()
+    routed = collector.classify(collector_jobs.ingest_raw_logs(spark, sf001)).where("route <> 'quarantine'")
+    expected = routed.selectExpr("req_seq", "if(route = 'launch', 'app_start', 'app_event') as topic", "body as value")
+    assert spark_rows(spark.read.parquet(table), expected.columns) == spark_rows(expected, expected.columns)
+    with pytest.raises(ValueError):
+        broker.start_publishing(raw, "x")
+
+
 def test_dau_stream_restart_and_replay_equal_batch(spark, sf001):
     work = tempfile.mkdtemp(prefix="dau-stream-")
     table = pq.read_table(f"{sf001}/topic_records.parquet")
@@ -56,18 +178,15 @@ def test_dau_stream_restart_and_replay_equal_batch(spark, sf001):
     cols = schemas.DAU_RECORD_COLUMNS
     assert spark_rows(got, cols) == spark_rows(expected, cols)
 
-    # Replaying the last batch (its commit lost in a crash) writes nothing twice.
-    commits = f"{root}/_checkpoint/commits"
-    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
-    os.remove(f"{commits}/{last}")
-    if os.path.exists(f"{commits}/.{last}.crc"):
-        os.remove(f"{commits}/.{last}.crc")
+    # Replaying the last batch (its commit lost in a crash) changes neither table nor audit.
+    audit = sorted(spark.read.schema(AUDIT_TABLE).parquet(out.audit).collect())
+    _forget_last_commit(f"{root}/_checkpoint")
     _run_dau(spark, landing, root)
     again = spark.read.schema(out.schema).parquet(out.table)
     assert spark_rows(again, cols) == spark_rows(expected, cols)
-
-    audit = spark.read.schema(AUDIT_TABLE).parquet(out.audit)
-    assert audit.where("written > kept or kept > valid or valid > records_in").count() == 0
+    assert sorted(spark.read.schema(AUDIT_TABLE).parquet(out.audit).collect()) == audit
+    assert sum(r["written"] for r in audit) == expected.count()
+    assert sum(r["records_in"] for r in audit) == table.num_rows
 
 
 def test_launches_far_ahead_are_quarantined(spark, tmp_path):
