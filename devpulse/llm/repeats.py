@@ -9,11 +9,14 @@ the earliest one stays.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,10 +24,13 @@ from devpulse.llm.fm_index import FMIndex, suffix_order
 from devpulse.llm.staging import staged
 from devpulse.llm.words import SPACED, grams, hash_words, slices, text_of_word, whole
 
-GRAM = 5
+GRAM = 8
 #: An anchor with more occurrences has its windows dealt one by one, each by its own hash.
 FREQUENT = 2_000
 SHARD_WORDS = 1 << 20
+PLACES = np.uint64((1 << 27) - 1)
+#: Documents that may have repeats are marked in this many bits (16 MB), by a hash of id and text.
+MARKS = 1 << 27
 
 
 def anchors(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -34,13 +40,31 @@ def anchors(hashes: np.ndarray, first: np.ndarray, window: int) -> tuple[np.ndar
     if not len(inside):
         return np.zeros(0, np.int64), inside, inside
     keys = grams(hashes, gram)
-    view = np.lib.stride_tricks.sliding_window_view(keys, window - gram + 1)
-    at = inside + view.argmin(1)[inside]
+    # The least of neighbouring grams by doubling. Places in the low bits tell where it is, and the
+    # first one counts where a gram is repeated.
+    least = (keys & ~PLACES) | (np.arange(len(keys), dtype=np.uint64) & PLACES)
+    reach, wide = 1, window - gram + 1
+    while reach < wide:
+        step = min(reach, wide - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    at = inside + ((least[inside] - inside.astype(np.uint64)) & PLACES).astype(np.int64)
     text = text_of_word(first)[inside]
     new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (text[1:] != text[:-1])]))
     return keys[at[new]].view(np.int64), inside[new], np.diff(np.append(new, len(inside)))
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All places of runs that begin at ``starts``, one run after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def flattened(listed: pa.Array) -> tuple[np.ndarray, ...]:
+    """The row number and the fields of each element of a column of lists of structs; null has none."""
+    sizes = pc.fill_null(pc.list_value_length(listed), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.repeat(np.arange(len(sizes)), sizes), *(c.to_numpy(zero_copy_only=False) for c in listed.flatten().flatten())
+
+
 def earliest(segments: list[np.ndarray], order: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows, by segment and offset, that no earlier equal one precedes.
 
@@ -77,6 +101,29 @@ def earliest(segments: list[np.ndarray], order: np.ndarray, window: int) -> tupl
     return owner[first], offset[first]
 
 
+def marker(documents: DataFrame) -> Callable[[Column], Column]:
+    """A test on ``_key`` values that holds for all of ``documents`` and few others.
+
+    It has one fixed size. When there are so many documents that it holds for most, it only saves less.
+    """
+    bit = F.pmod("_key", F.lit(MARKS)) + 1  # Bitmaps count from 1.
+    rows = documents.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+    )
+    marks = np.zeros(MARKS // 8, np.uint8)
+    for row in rows.toLocalIterator():
+        at = (row["bucket"] - 1) * len(row["bits"])
+        marks[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    shared = documents.sparkSession.sparkContext.broadcast(marks)
+
+    @F.pandas_udf("boolean")
+    def marked(keys: pd.Series) -> pd.Series:
+        at = keys.to_numpy() % MARKS
+        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 == 1)
+
+    return marked
+
+
 def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     """All columns of ``documents`` with ``text`` cleaned, and n_words, n_removed.
 
@@ -123,20 +170,27 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "_bytes"):
                 words = hash_words(part.column("_bytes"))
-                found: list[tuple] = []
-                for doc, key, base, listed in zip(*(part.column(c).to_pylist() for c in ("_doc", "_key")), words.first, part.column("segments").to_pylist()):
-                    for s in listed:
-                        a, n = base + s["start"], s["count"] + window - 1
-                        if s["frequent"]:
-                            own = grams(words.hashes[a : a + n], window).view(np.int64).tolist()
-                            found += [(own[i], words.hashes[a + i : a + i + window].tobytes(), doc, key, s["start"] + i) for i in range(len(own))]
-                        else:
-                            found.append((s["anchor"], words.hashes[a : a + n].tobytes(), doc, key, s["start"]))
-                kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int32()]
-                arrays = [pa.array(c, k) for c, k in zip(zip(*found) if found else [[]] * 5, kinds)]
-                yield pa.RecordBatch.from_arrays(arrays, ["anchor", "words", "_doc", "_key", "start"])
-
-    spelled = texts.join(candidates, ["_doc", "_key"]).mapInArrow(
+                row, start, count, anchor, frequent = flattened(part.column("segments"))
+                # Of a frequent anchor every window is a segment of its own.
+                parts = np.where(frequent, count, 1)
+                row, anchor, frequent = (np.repeat(c, parts) for c in (row, anchor, frequent))
+                start = ranges(start.astype(np.int64), parts)
+                size = np.where(frequent, window, np.repeat(count, parts) + window - 1).astype(np.int64)
+                begin = words.first[row] + start
+                if frequent.any():
+                    anchor = np.where(frequent, grams(words.hashes, window)[np.where(frequent, begin, 0)].view(np.int64), anchor)
+                ends = np.concatenate([[0], np.cumsum(size * 8)]).astype(np.int64)
+                spelled = words.hashes[ranges(begin, size)]
+                texts = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(spelled)])
+                doc, key = (part.column(c).take(pa.array(row)) for c in ("_doc", "_key"))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchor), texts.cast(pa.binary()), doc, key, pa.array(start.astype(np.int32))],
+                    ["anchor", "words", "_doc", "_key", "start"],
+                )
+
+    # Most texts have no repeats; they stay out of both joins.
+    may_repeat = marker(candidates)
+    spelled = texts.where(may_repeat("_key")).join(candidates, ["_doc", "_key"]).mapInArrow(
         spell, "anchor long, words binary, _doc long, _key long, start int"
     )
     # All copies of a segment become one row before they reach a shard.
@@ -149,8 +203,15 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         size, last = 0, None
 
         def firsts() -> pa.RecordBatch:
-            order = np.array([h[:3] for h in held], np.int64)
-            owner, offset = earliest([np.frombuffer(h[3], np.uint64) for h in held], order, window)
+            order = np.array([h[1:4] for h in held], np.int64)
+            sizes = np.array([len(h[4]) // 8 for h in held]) - window + 1
+            # Equal windows have one anchor, so a segment that is alone with its own has none.
+            _, which, many = np.unique([h[0] for h in held], return_inverse=True, return_counts=True)
+            lone, others = np.flatnonzero(many[which] == 1), np.flatnonzero(many[which] > 1)
+            owner, offset = np.repeat(lone, sizes[lone]), ranges(0 * lone, sizes[lone])
+            if len(others):
+                found, place = earliest([np.frombuffer(held[i][4], np.uint64) for i in others], order[others], window)
+                owner, offset = np.append(owner, others[found]), np.append(offset, place)
             # Neighbouring windows that stay make one row.
             new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)])
             new = np.flatnonzero(new)
@@ -167,7 +228,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                     yield firsts()
                     held, size = [], 0
                 last = row[0]
-                held.append(row[1:])
+                held.append(row)
                 size += len(row[4]) // 8
         if held:
             yield firsts()
@@ -188,32 +249,32 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "_bytes"):
                 words = hash_words(part.column("_bytes"))
-                texts, removed = part.column(text_at).to_pylist(), [0] * part.num_rows
-                for i, (repeat, keep) in enumerate(zip(part.column("repeat").to_pylist(), part.column("stay").to_pylist())):
-                    if not repeat:
-                        continue
-                    a, b = words.first[i], words.first[i + 1]
-                    gone = np.zeros(b - a, bool)
-                    for s in repeat:
-                        gone[s["start"] : s["start"] + s["count"]] = True
-                    for s in keep or []:
-                        gone[s["start"] : s["start"] + s["count"]] = False
-                    edges = np.zeros(b - a + window, np.int32)
-                    edges[: b - a] += gone
-                    edges[window:] -= gone
-                    left = np.flatnonzero(np.cumsum(edges)[: b - a] == 0)
-                    removed[i] = int(b - a - len(left))
-                    if removed[i]:
-                        data = words.data
-                        texts[i] = b" ".join(data[x:y].tobytes() for x, y in zip(words.starts[a + left], words.ends[a + left])).decode()
+                texts = part.column(text_at).to_pylist()
+                # Windows to remove: those that repeat, without those that are the first of their kind.
+                change = np.zeros(len(words.hashes) + window + 1, np.int64)
+                for column, sign in (("repeat", 1), ("stay", -1)):
+                    row, start, count = flattened(part.column(column))
+                    np.add.at(change, words.first[row] + start, sign)
+                    np.add.at(change, words.first[row] + start + count, -sign)
+                gone = np.cumsum(change)
+                covered = np.cumsum(gone)
+                covered[window:] -= np.cumsum(gone)[:-window]
+                stays = covered[: len(words.hashes)] == 0
+                left = np.concatenate([[0], np.cumsum(stays)])[words.first]
+                removed = np.diff(words.first) - np.diff(left)
+                for i in np.flatnonzero(removed):
+                    spelled = part.column("_bytes")[i].as_py().split()
+                    texts[i] = b" ".join(compress(spelled, stays[words.first[i] : words.first[i + 1]])).decode()
                 kept = part.columns[:text_at] + [pa.array(texts, part.column(text_at).type)] + part.columns[text_at + 1 : len(columns)]
                 yield pa.RecordBatch.from_arrays(
-                    [*kept, pa.array(np.diff(words.first)), pa.array(removed, pa.int64())], schema.names
+                    [*kept, pa.array(np.diff(words.first)), pa.array(removed)], schema.names
                 )
 
     # Numbered names can't clash with those of the join, whatever the input's columns are called.
     numbered = rows.select(
         *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)), *(c.alias(name) for name, c in identity.items())
     )
-    joined = numbered.join(judged, ["_doc", "_key"], "left").withColumn("_bytes", F.col(f"_{text_at}").cast("binary"))
-    return joined.select(*(f"_{i}" for i in range(len(columns))), "_bytes", "repeat", "stay").mapInArrow(clean, schema)
+    numbered = numbered.withColumn("_marked", may_repeat("_key"))
+    judged_rows = numbered.where("_marked").join(judged, ["_doc", "_key"], "left")
+    joined = judged_rows.unionByName(numbered.where("not _marked"), allowMissingColumns=True)
+    return joined.withColumn("_bytes", F.col(f"_{text_at}").cast("binary")).select(*(f"_{i}" for i in range(len(columns))), "_bytes", "repeat", "stay").mapInArrow(clean, schema)
