@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from devpulse.llm.fm_index import FMIndex
 from devpulse.llm.staging import staged
-from devpulse.llm.words import byte_classes, hash_words, slices, text_of_word
+from devpulse.llm.words import byte_classes, hash_words, slices, text_of_word, unused
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 ALPHANUMERIC = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()))
@@ -83,15 +83,15 @@ def mark(documents: DataFrame, benchmark: DataFrame, window: int = 13, block_ite
     """
     added = StructType.fromDDL(ADDED)
     rows = documents.drop(*added.names)
-    kept = rows.columns
+    kept, raw = rows.columns, unused("_bytes", rows.columns)
     rows = rows.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in added))
     schema, context = rows.schema, documents.sparkSession.sparkContext
 
     def search(shared):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part in slices(batch, "_bytes", SHARD_BYTES):
-                    counts, spans, items = find(part.column("_bytes"), *shared.value)
+                for part in slices(batch, raw, SHARD_BYTES):
+                    counts, spans, items = find(part.column(raw), *shared.value)
                     before = zip(part.column("hit_items").to_pylist(), part.column("hit_spans").to_pylist())
                     all_items, all_spans = [], []
                     for t, (old_items, old_spans) in enumerate(before):
@@ -113,7 +113,7 @@ def mark(documents: DataFrame, benchmark: DataFrame, window: int = 13, block_ite
         if len(block) == block_items or (row is None and (block or not searched)):
             rows = staged(rows, "searched-documents") if searched else rows
             shared = context.broadcast(phrases(block, window))
-            rows = rows.withColumn("_bytes", F.col("text").cast("binary")).mapInArrow(search(shared), schema)
+            rows = rows.withColumn(raw, F.col("text").cast("binary")).mapInArrow(search(shared), schema)
             block, searched = [], True
     return rows
 

@@ -28,8 +28,8 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 0, longest: in
     """One row for each sequence: doc_id, start, length, doc_tokens, ids, sequence_id, offset.
 
     ``ids`` holds little-endian uint32 values. ``end_id`` follows each document, so null and
-    empty texts give one sequence of one id. Repeated rows give sequences of their own. Write
-    the result partitioned by ``length`` for batches without padding.
+    empty texts give one sequence of one id. Repeated rows give sequences of their own, an empty
+    table gives none, and other columns are left out. A text is encoded whole, however long.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
@@ -53,3 +53,8 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 0, longest: in
         cut, "doc_id long, start long, length long, doc_tokens long, ids binary"
     )
     return pieces.withColumns({"sequence_id": F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
+
+
+def write_by_length(sequences: DataFrame, path: str) -> None:
+    """Writes sequences to one folder for each length, from which batches come without padding."""
+    sequences.hint("rebalance", "length").write.partitionBy("length").parquet(path)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from devpulse.llm.words import WHITE_SPACE, byte_classes, grams, hash_words, slices, text_of_word, whole
+from devpulse.llm.words import WHITE_SPACE, byte_classes, grams, hash_words, slices, text_of_word, unused, whole
 
 #: Letters and digits form words, and so do runs of punctuation, which mark much junk.
 CLASSES = byte_classes(WHITE_SPACE, bytes(b for b in range(33, 127) if not chr(b).isalnum()))
@@ -116,16 +116,16 @@ def score(documents: DataFrame, weights: np.ndarray, options: Training = Trainin
     """
     documents = documents.drop("quality_score")
     shared = documents.sparkSession.sparkContext.broadcast(weights)
-    kept = [c for c in documents.columns]
+    kept, raw = documents.columns, unused("_bytes", documents.columns)
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = shared.value
         for batch in batches:
-            for part in slices(batch, "_bytes"):
-                slots, values, first = features(part.column("_bytes"), options)
+            for part in slices(batch, raw):
+                slots, values, first = features(part.column(raw), options)
                 sums = np.concatenate([[0], np.cumsum(w[slots] * values)])
                 chance = 1 / (1 + np.exp(-np.clip(sums[first[1:]] - sums[first[:-1]] + w[-1], -35, 35)))
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(chance)], [*kept, "quality_score"])
 
     schema = StructType([*documents.schema.fields, StructField("quality_score", DoubleType())])
-    return documents.withColumn("_bytes", F.col("text").cast("binary")).mapInArrow(scores, schema)
+    return documents.withColumn(raw, F.col("text").cast("binary")).mapInArrow(scores, schema)

@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from devpulse.session import scratch_path
+from devpulse.sinks.files import fs_and_path
+
+_made: list[list[str]] = []
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder under the checkpoint root, read back."""
     path = scratch_path(df.sparkSession, name)
+    if _made:
+        _made[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Deletes what ``staged`` wrote inside, at the end; results must have been written by then."""
+    _made.append([])
+    try:
+        yield
+    finally:
+        for made in _made.pop():
+            fs, path = fs_and_path(spark, made)
+            fs.delete(path, True)

@@ -20,7 +20,10 @@ SCHEMA = "source string, lang string, tokenizer_version string, documents long,
 
 
 def counted(documents: DataFrame, tokenizer_file: str, version: str) -> DataFrame:
-    """doc_id, source, lang, tokenizer_version and tokens of each whole text; null has none."""
+    """doc_id, source, lang, tokenizer_version and tokens of each whole text; null has none.
+
+    Repeated rows count each time, an empty table gives no rows, and other columns are left out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_file).encode

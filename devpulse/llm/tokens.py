@@ -7,6 +7,7 @@ characters, so the pieces between those spaces have ids of their own that can be
 from __future__ import annotations
 
 import json
+import re
 from array import array
 
 import tiktoken
@@ -15,6 +16,10 @@ import tiktoken
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+#: White space of a length that the pattern can't match; its characters are those of ``\\s`` above.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 class _Spaced(Exception):
     """A piece touches more white space than the single space that cut it off."""
 
@@ -49,7 +54,15 @@ class TokenEncoder(dict):
         return ids
 
     def _whole(self, text: str) -> bytes:
-        return array("I", self._bpe.encode(text, allowed_special="all")).tobytes()
+        ids, at = [], 0
+        for gap in LONG_SPACE.finditer(text):
+            # One piece up to the last character, which goes with the text that follows, if any.
+            alone = gap.end() == len(text) or text.startswith(tuple(self._special), gap.end())
+            end = gap.end() - (not alone)
+            ids += self._bpe.encode(text[at : gap.start()], allowed_special="all")
+            ids += self._bpe._encode_single_piece(text[gap.start() : end])
+            at = end
+        return array("I", ids + self._bpe.encode(text[at:], allowed_special="all")).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text, special tokens' strings included; none for null."""

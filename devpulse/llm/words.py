@@ -7,7 +7,7 @@ work per word. Two different words share a hash with a chance of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +51,14 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
             yield batch.slice(a, b - a)
 
 
+def unused(name: str, columns: Iterable[str]) -> str:
+    """``name``, or a longer one if a column is already called so."""
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def hash_words(texts: pa.Array, classes: np.ndarray = SPACED, lower: bool = False) -> Words:
     """The words of binary ``texts``; ``lower`` ignores the case of A-Z. Null has no words."""
     if texts.null_count:
