@@ -9,25 +9,28 @@ the earliest one stays.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from devpulse.llm.fm_index import FMIndex, suffix_order
-from devpulse.llm.staging import staged
+from devpulse.llm.marks import marker
+from devpulse.llm.staging import discard, staged
 from devpulse.llm.words import SPACED, grams, hash_words, slices, text_of_word, whole
 
 GRAM = 8
 #: An anchor with more occurrences has its windows dealt one by one, each by its own hash.
 FREQUENT = 2_000
 SHARD_WORDS = 1 << 20
+#: Bytes of a word's hash that travel; two different windows look alike with a chance of 2**-48 at most.
+WORD_BYTES = 6
+PLACES = np.uint64((1 << 27) - 1)
 PLACES = np.uint64((1 << 27) - 1)
 #: Documents that may have repeats are marked in this many bits (16 MB), by a hash of id and text.
 MARKS = 1 << 27
@@ -65,6 +68,13 @@ def flattened(listed: pa.Array) -> tuple[np.ndarray, ...]:
     return np.repeat(np.arange(len(sizes)), sizes), *(c.to_numpy(zero_copy_only=False) for c in listed.flatten().flatten())
 
 
+def spelled_words(data: bytes) -> np.ndarray:
+    """The shortened hashes of a segment's words."""
+    words = np.zeros((len(data) // WORD_BYTES, 8), np.uint8)
+    words[:, :WORD_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, WORD_BYTES)
+    return words.view(np.uint64).ravel()
+
+
 def earliest(segments: list[np.ndarray], order: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The windows, by segment and offset, that no earlier equal one precedes.
 
@@ -101,29 +111,6 @@ def earliest(segments: list[np.ndarray], order: np.ndarray, window: int) -> tupl
     return owner[first], offset[first]
 
 
-def marker(documents: DataFrame) -> Callable[[Column], Column]:
-    """A test on ``_key`` values that holds for all of ``documents`` and few others.
-
-    It has one fixed size. When there are so many documents that it holds for most, it only saves less.
-    """
-    bit = F.pmod("_key", F.lit(MARKS)) + 1  # Bitmaps count from 1.
-    rows = documents.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
-    )
-    marks = np.zeros(MARKS // 8, np.uint8)
-    for row in rows.toLocalIterator():
-        at = (row["bucket"] - 1) * len(row["bits"])
-        marks[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    shared = documents.sparkSession.sparkContext.broadcast(marks)
-
-    @F.pandas_udf("boolean")
-    def marked(keys: pd.Series) -> pd.Series:
-        at = keys.to_numpy() % MARKS
-        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 == 1)
-
-    return marked
-
-
 def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     """All columns of ``documents`` with ``text`` cleaned, and n_words, n_removed.
 
@@ -165,6 +152,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         candidates.agg(F.collect_set(F.struct("start", "count", "anchor", "frequent")).alias("segments")),
         "repeated-segments",
     )
+    discard(segments)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,8 +167,8 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                 begin = words.first[row] + start
                 if frequent.any():
                     anchor = np.where(frequent, grams(words.hashes, window)[np.where(frequent, begin, 0)].view(np.int64), anchor)
-                ends = np.concatenate([[0], np.cumsum(size * 8)]).astype(np.int64)
-                spelled = words.hashes[ranges(begin, size)]
+                ends = np.concatenate([[0], np.cumsum(size * WORD_BYTES)]).astype(np.int64)
+                spelled = words.hashes[ranges(begin, size)].view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].copy()
                 texts = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(spelled)])
                 doc, key = (part.column(c).take(pa.array(row)) for c in ("_doc", "_key"))
                 yield pa.RecordBatch.from_arrays(
@@ -189,7 +177,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                 )
 
     # Most texts have no repeats; they stay out of both joins.
-    may_repeat = marker(candidates)
+    may_repeat = marker(candidates, "_key")
     spelled = texts.where(may_repeat("_key")).join(candidates, ["_doc", "_key"]).mapInArrow(
         spell, "anchor long, words binary, _doc long, _key long, start int"
     )
@@ -204,13 +192,13 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
         def firsts() -> pa.RecordBatch:
             order = np.array([h[1:4] for h in held], np.int64)
-            sizes = np.array([len(h[4]) // 8 for h in held]) - window + 1
+            sizes = np.array([len(h[4]) // WORD_BYTES for h in held]) - window + 1
             # Equal windows have one anchor, so a segment that is alone with its own has none.
             _, which, many = np.unique([h[0] for h in held], return_inverse=True, return_counts=True)
             lone, others = np.flatnonzero(many[which] == 1), np.flatnonzero(many[which] > 1)
             owner, offset = np.repeat(lone, sizes[lone]), ranges(0 * lone, sizes[lone])
             if len(others):
-                found, place = earliest([np.frombuffer(held[i][4], np.uint64) for i in others], order[others], window)
+                found, place = earliest([spelled_words(held[i][4]) for i in others], order[others], window)
                 owner, offset = np.append(owner, others[found]), np.append(offset, place)
             # Neighbouring windows that stay make one row.
             new = np.concatenate([[True], (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)])
@@ -229,7 +217,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                     held, size = [], 0
                 last = row[0]
                 held.append(row)
-                size += len(row[4]) // 8
+                size += len(row[4]) // WORD_BYTES
         if held:
             yield firsts()
 

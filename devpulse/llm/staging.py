@@ -19,7 +19,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     if _made:
         _made[-1].append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table._staged_in = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Deletes the folder of a table that ``staged`` returned, once nothing reads it any more."""
+    fs, path = fs_and_path(table.sparkSession, table._staged_in)
+    fs.delete(path, True)
 
 
 @contextmanager
