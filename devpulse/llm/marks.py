@@ -23,7 +23,8 @@ def marker(rows: DataFrame, key: str) -> Callable[[str], Column]:
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
     )
     marks = np.zeros(MARKS // 8, np.uint8)
-    for row in bitmaps.toLocalIterator():
+    # Together as large as ``marks``, in one job.
+    for row in bitmaps.collect():
         at = (row["bucket"] - 1) * len(row["bits"])
         marks[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
     shared = rows.sparkSession.sparkContext.broadcast(marks)
