@@ -4,7 +4,10 @@ A sample of a weighted set is equal for two sets with a chance that is their wei
 similarity. In a large family of near copies the shared shingles are frequent and so weigh
 little, which hides that its texts are alike. Plain minimum hashes are therefore drawn as well,
 and a pair counts if its weighted or its plain similarity is high enough. Bands of samples
-propose pairs, whole texts decide on them, and linked documents form classes. Equal texts are one node throughout, so large groups of copies cost no pairs.
+propose pairs, whole texts decide on them, and linked documents form classes. Samples can miss a
+pair, so the rest is found without them: when all shingles are put in one order, two similar
+texts share one of those that come first in each. Equal texts are one node throughout, so large
+groups of copies cost no pairs.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from devpulse.llm.components import components
@@ -27,11 +30,11 @@ from devpulse.llm.words import grams, hash_words, mixed, slices, text_of_word
 FREQUENCY_BITS = 18
 #: Each sample draws its random numbers from a table of this many bits of a shingle's hash.
 DRAW_BITS = 16
-#: Nodes of a band that the others are compared with in a round, and rounds in which bands are split.
-PIVOTS, SPLITS = 2, 4
-#: Pairs whose samples put their similarity this far below the bound are not compared in full. It
-#: is four times the standard error of 64 samples.
-SLACK = 0.2
+#: Nodes of a band that its others are compared with in the first round; each further round takes four times as many.
+PIVOTS = 2
+#: Each text has a bit for each of so many groups of its shingles, which tells whether their number is
+#: odd. The fewer go with the text's entry in each band; the more are looked up for the pairs left.
+PARITIES, MORE_PARITIES = 256, 1024
 
 
 @dataclass(frozen=True)
@@ -131,55 +134,102 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(max(weighted, len(i) / (len(a[0]) + len(b[0]) - len(i))))
 
 
+def leading_shingles(
+    keys: np.ndarray, counts: np.ndarray, first: np.ndarray, idf: np.ndarray, similarity: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, shingle and ``before`` for the shingles that lead each text in one order of all, rare ones first.
+
+    ``before`` is the ratio of what comes before a shingle to the rest of its text, in thousandths,
+    by number or by weight, whichever is less. What comes before the first shared shingle of two
+    texts is only in one of them. If they are similar, both ratios together are at most
+    ``room(similarity)``, and so that shingle is listed for both.
+    """
+    rank = np.empty(len(idf), np.int64)
+    rank[np.argsort(-idf, kind="stable")] = np.arange(len(idf))
+    text = text_of_word(first)
+    # The shingles of a text come sorted, so the stable order is the same in all texts within a bucket too.
+    order = np.argsort(text << FREQUENCY_BITS | rank[bucket(keys)], kind="stable")
+    keys, before = keys[order], np.full(len(keys), np.inf)
+    for weights in (np.ones(len(keys)), counts[order] * idf[bucket(keys)]):
+        sums = np.concatenate([[0], np.cumsum(weights)])
+        ahead = sums[:-1] - sums[first[:-1]][text]
+        before = np.minimum(before, ahead / (sums[first[1:]][text] - sums[:-1]))
+    before = np.floor(before * 1000)
+    some = before <= room(similarity)
+    return text[some], keys[some], before[some].astype(np.int32)
+
+
+def room(similarity: float) -> int:
+    """Thousandths by which two texts of this similarity may differ, as a share of what is in both."""
+    return int(np.ceil(1000 / similarity - 1000 - 1e-6))
+
+
+def parities(keys: np.ndarray, first: np.ndarray, groups: int) -> pa.Array:
+    """For each text, ``groups`` bits as 64-bit integers. Texts differ in at least as many shingles as bits."""
+    group = text_of_word(first) * groups + (keys & np.uint64(groups - 1)).astype(np.int64)
+    odd = np.bincount(group, minlength=(len(first) - 1) * groups) & 1
+    return listed(np.packbits(odd.astype(np.uint8).reshape(-1, groups), axis=1).view(np.int64))
+
+
+def listed(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as lists."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, rows.shape[1], np.int32)), pa.array(rows.ravel()))
+
+
+def shared_bands(signed: DataFrame, room: int) -> DataFrame:
+    """Rows of ``signed`` (node, band, before) that may have a similar node in their band."""
+    dealt = signed.repartition("band")
+    bands = dealt.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.min("before").alias("least"))
+    return dealt.join(bands.where("low <> high").select("band", "least"), "band").where(F.col("before") + F.col("least") <= room).drop("least")
+
+
 def linked_pairs(
     signed: DataFrame,
     alike: Callable[[DataFrame], DataFrame],
-    split: Callable[[DataFrame, int], DataFrame] | None = None,
-    likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    possible: Callable[[Column, Column], Column] = lambda one, other: F.lit(True),
+    known: tuple[DataFrame | None, DataFrame | None] = (None, None),
+    rounds: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Links (a, b) that join similar nodes which share a band of ``signed`` (node, band), and
-    the component (id, component) of each linked node.
-
-    ``alike`` keeps the similar ones of pairs (node, other) that the cheaper ``likely`` left. In each round ``PIVOTS`` nodes of every
-    band meet its nodes of other components, and then leave the band. A band is done when the
-    nodes left in it are one component. All bands choose their pivots by one order of nodes, so near
-    copies of one text, however many, meet the same few in all of them. For the first ``SPLITS`` rounds, ``split`` deals the nodes left in a band to new
-    ones that agree in more samples, which unlike nodes seldom do: their number falls faster than
-    that of the pairs would grow. What still shares a band then is compared in full, by four times
-    as many pivots in each round.
-
-    The first round finds most links. Likely pairs of the other splitting rounds wait until all have
-    split, and are then verified together.
+    the component (id, component) of each linked node, both added to those ``known``.
+
+    ``alike`` keeps the similar ones of pairs (node, other). ``possible`` tells from two rows of
+    ``signed``, as structs, whether they can be similar at all. In each round some nodes of every
+    band, the pivots, meet its nodes of other components, and then leave the band. A band is done
+    when the nodes left in it are one component, so any two of its nodes end up in one or have been
+    compared. ``rounds`` ends the search earlier. All bands choose their pivots by one order of
+    nodes, so near copies of one text, however many, meet the same few in all of them.
     """
-    members, pivots_of_band, turn = signed.withColumn("component", F.col("node")), PIVOTS, 0
-    links = reached = waiting = None
+    links, reached = known
+    members = signed.select("band", F.struct(*(c for c in signed.columns if c != "band")).alias("one"), F.col("node").alias("component"))
+    if reached is not None:
+        members = moved(members, reached.select("id", "component"))
+    pivots_of_band, turn = PIVOTS, 0
     while True:
         apart = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         members = staged(members.join(apart.select("band"), "band", "left_semi"), "open-bands")
-        if turn and members.isEmpty():
-            if waiting is not None:
-                links, reached, _ = extended(links, reached, alike(waiting.distinct()))
-            return links.distinct(), reached
-        groups = members.groupBy("band", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("node"), "node")).alias("pivot"))
+        if links is not None and members.isEmpty():
+            break
+        groups = members.groupBy("band", "component").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("one.node"), "one")).alias("pivot"))
         place = F.row_number().over(Window.partitionBy("band").orderBy("n", "pivot"))
         pivots = groups.withColumn("place", place).where(F.col("place") <= pivots_of_band)
-        pivots = staged(pivots.select("band", F.col("component").alias("own"), F.col("pivot.node").alias("other")), "pivots")
-        met = members.join(pivots, "band").where("component <> own")
-        pairs = met.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
-        pairs = staged(likely(pairs), "likely-pairs")
-        waiting = pairs if waiting is None else waiting.unionByName(pairs)
-        members = members.join(pivots.select("band", F.col("other").alias("node")), ["band", "node"], "left_anti")
+        pivots = staged(pivots.select("band", F.col("component").alias("own"), F.col("pivot.one").alias("other")), "pivots")
+        met = members.join(pivots, "band").where((F.col("component") != F.col("own")) & possible(F.col("one"), F.col("other")))
+        pairs = met.select(F.greatest("one.node", "other.node").alias("node"), F.least("one.node", "other.node").alias("other")).distinct()
+        links, reached, united = extended(links, reached, alike(pairs))
         turn += 1
-        if turn == 1 or split is None or turn >= SPLITS:
-            links, reached, united = extended(links, reached, alike(waiting.distinct()))
-            waiting = None
-            if united is not None:
-                joined = united.select(F.col("id").alias("component"), F.col("component").alias("_joined"))
-                members = members.join(joined, "component", "left").select("node", "band", F.coalesce("_joined", "component").alias("component"))
-        if split is not None and turn <= SPLITS:
-            members = split(members, turn)
-        else:
-            pivots_of_band *= 4
+        if turn == rounds:
+            break
+        left = members.withColumn("node", F.col("one.node")).join(pivots.select("band", "other.node"), ["band", "node"], "left_anti")
+        members = left.drop("node") if united is None else moved(left.drop("node"), united)
+        pivots_of_band *= 4
+    return links.distinct(), reached
+
+
+def moved(members: DataFrame, united: DataFrame) -> DataFrame:
+    """``members`` with the new component of each that ``united`` (id, component) lists."""
+    joined = united.select(F.col("id").alias("component"), F.col("component").alias("_joined"))
+    return members.join(joined, "component", "left").select("band", "one", F.coalesce("_joined", "component").alias("component"))
 
 
 def extended(links: DataFrame | None, reached: DataFrame | None, new: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame | None]:
@@ -214,7 +264,7 @@ def classes(documents: DataFrame, options: Matching = Matching()) -> DataFrame:
 
     ``links`` counts the verified pairs of the row's text with others. Equal texts are in one
     class, null texts and those without words too if they are equal. Repeated rows are kept.
-    Any two texts with equal samples in a band end up in one class or have been compared.
+    Any two similar texts end up in one class.
     """
     rows = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), "text")
     different = rows.groupBy("node").agg(F.min(F.struct("doc_id", "text")).alias("one"))
@@ -222,6 +272,8 @@ def classes(documents: DataFrame, options: Matching = Matching()) -> DataFrame:
     context = documents.sparkSession.sparkContext
     idf = context.broadcast(idf_weights(texts, options.words))
     samples = options.bands * options.rows
+    # Most shingles weigh at least this much; those of a text that don't are counted as light.
+    ordinary = float(0.95 * np.median(idf.value))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler(samples)
@@ -235,18 +287,24 @@ def classes(documents: DataFrame, options: Matching = Matching()) -> DataFrame:
                 found = np.hstack([sampler.sample(keys, counts * idf.value[bucket(keys)], begins), sampler.sample_plain(keys, begins)])
                 bands = [grams(found[:, b : b + options.rows].ravel(), options.rows)[:: options.rows] for b in range(0, found.shape[1], options.rows)]
                 band = np.stack([mixed(h + np.uint64(b)) for b, h in enumerate(bands)], 1).view(np.int64)
-                listed = pa.ListArray.from_arrays(pa.array(np.arange(0, band.size + 1, band.shape[1], np.int32)), pa.array(band.ravel()))
-                # The plain samples come first: they tell best which texts to keep together.
-                short = np.roll(found, samples, 1).astype(np.uint8)
-                sketch = pa.array([row.tobytes() for row in short], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column("node").take(pa.array(some)), sketch, listed], ["node", "sketch", "bands"])
-
-    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs that may be similar enough, by the share of equal samples of either kind."""
+                weights = counts * idf.value[bucket(keys)]
+                columns = [
+                    part.column("node").take(pa.array(some)),
+                    parities(keys, begins, PARITIES),
+                    parities(keys, begins, MORE_PARITIES),
+                    pa.array(np.add.reduceat(weights, begins[:-1])),
+                    pa.array(np.minimum.reduceat(weights, begins[:-1])),
+                    pa.array(np.add.reduceat((weights < ordinary).astype(np.int64), begins[:-1])),
+                    listed(band),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "bits", "more", "weight", "least", "light", "bands"])
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, 2, samples) for c in ("mine", "others"))
-            share = (a == b).mean(2).max(1)
-            yield batch.select(["node", "other"]).filter(pa.array(share >= options.similarity - SLACK))
+            for part in slices(batch, "_bytes"):
+                text, keys, before = leading_shingles(*shingles(part.column("_bytes"), options.words), idf.value, options.similarity)
+                columns = [part.column("node").take(pa.array(text)), pa.array(keys.view(np.int64)), pa.array(before)]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "band", "before"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -259,25 +317,39 @@ def classes(documents: DataFrame, options: Matching = Matching()) -> DataFrame:
                 alike = pa.array([similarity(a, b) >= options.similarity for a, b in zip(*sides)], pa.bool_())
                 yield pa.RecordBatch.from_arrays([part.column("node"), part.column("other")], ["a", "b"]).filter(alike)
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        mine, others = (sketches.select(F.col("node").alias(n), F.col("sketch").alias(s)) for n, s in (("node", "mine"), ("other", "others")))
-        return pairs.join(mine, "node").join(others, "other").mapInArrow(near, "node long, other long")
+    def possible(one: Column, other: Column) -> Column:
+        """Whether the shingles that are surely in one text only leave room for the similarity."""
+        differ = sum((F.bit_count(one["bits"][i].bitwiseXOR(other["bits"][i])) for i in range(PARITIES // 64)), F.lit(0))
+        most = (1 - options.similarity) / (1 + options.similarity) * (one["weight"] + other["weight"])
+        return (differ * F.least(one["least"], other["least"]) <= most + 1e-6) & (one["before"] + other["before"] <= room(options.similarity))
+
+    def may_match(one: Column, other: Column, bits: str, groups: int) -> Column:
+        """Whether two texts are similar if they differ in no more shingles than their parities tell."""
+        differ = sum((F.bit_count(one[bits][i].bitwiseXOR(other[bits][i])) for i in range(groups // 64)), F.lit(0))
+        most = (1 - options.similarity) / (1 + options.similarity) * (one["weight"] + other["weight"])
+        heavy = (differ - one["light"] - other["light"]) * ordinary
+        return F.greatest(differ * F.least(one["least"], other["least"]), heavy) <= most + 1e-6
+
+    def possible(one: Column, other: Column) -> Column:
+        return (one["before"] + other["before"] <= room(options.similarity)) & may_match(one, other, "bits", PARITIES)
 
     def alike(pairs: DataFrame) -> DataFrame:
+        mine, theirs = (sketches.select(F.col("node").alias(n), F.struct("more", "weight", "least", "light").alias(s)) for n, s in (("node", "one"), ("other", "two")))
+        likely = pairs.join(mine, "node").join(theirs, "other").where(may_match(F.col("one"), F.col("two"), "more", MORE_PARITIES))
+        likely = staged(likely.select("node", "other"), "likely-pairs")
         # Few texts are in such a pair; the others need not be moved.
-        needed = texts.where(marker(pairs.select(F.explode(F.array("node", "other")).alias("node")), "node")("node"))
+        needed = texts.where(marker(likely.select(F.explode(F.array("node", "other")).alias("node")), "node")("node"))
         others = needed.select(F.col("node").alias("other"), F.col("_bytes").alias("_others"))
-        return pairs.join(needed, "node").join(others, "other").mapInArrow(verify, "a long, b long")
+        return likely.join(needed, "node").join(others, "other").mapInArrow(verify, "a long, b long")
 
-    def split(members: DataFrame, turn: int) -> DataFrame:
-        """Bands of nodes that also agree in 1, 2, 4, ... more plain samples, from a place that the band tells."""
-        more = 1 << (turn - 1)
-        place = F.pmod("band", F.lit(max(1, samples - more))).cast("int") + 1
-        finer = F.xxhash64("band", F.substring("sketch", place, F.lit(more)))
-        return members.join(sketches.select("node", "sketch"), "node").select("node", finer.alias("band"), "component")
+    def search(signed: DataFrame, **how) -> tuple[DataFrame, DataFrame]:
+        signed = shared_bands(signed, room(options.similarity)).join(sketches.drop("bands", "more"), "node")
+        return linked_pairs(signed, alike, possible, **how)
 
-    sketches = staged(texts.mapInArrow(sign, "node long, sketch binary, bands array<long>"), "sketches")
-    links, reached = linked_pairs(sketches.select("node", F.explode("bands").alias("band")), alike, split, likely)
+    sketches = staged(texts.mapInArrow(sign, "node long, bits array<long>, more array<long>, weight double, least double, light long, bands array<long>"), "sketches")
+    # The samples find most links at once; the leading shingles then have few texts left to compare.
+    sampled = search(sketches.select("node", F.explode("bands").alias("band"), F.lit(0).alias("before")), rounds=1)
+    links, reached = search(texts.mapInArrow(lead, "node long not null, band long not null, before int not null"), known=sampled)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     linked = reached.withColumnRenamed("id", "node").join(degree, "node")
     # The names of classes come from all rows, copies included.

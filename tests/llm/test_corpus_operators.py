@@ -99,6 +99,15 @@ def test_near_copies_of_a_large_family_are_linked(spark):
     assert got == {i: 0 if i < 100 else i for i in range(300)}
 
 
+def test_similar_texts_without_equal_samples_are_linked(spark):
+    """With so few samples, many of these made-up pairs share none."""
+    texts = [prose(200).split() for _ in range(40)]
+    copies = [[f"edit{i}" if i in (30, 90, 150) else w for i, w in enumerate(words)] for words in texts]
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts + copies)], "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(table, near_duplicates.Matching(bands=1)).collect()}
+    assert got == {i: i % 40 for i in range(80)}
+
+
 def test_no_two_nodes_of_a_band_stay_uncompared(spark):
     """Nodes are alike only when they are neighbours, so pivots alone would miss most links."""
     signed = spark.createDataFrame([(i, i // 20) for i in range(40)] + [(i, 9) for i in range(200, 230, 2)], "node long, band long")
