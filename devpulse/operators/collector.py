@@ -13,10 +13,28 @@ from devpulse.operators.ranking import positions_in_order
 LAUNCH_TOPIC = "app_start"
 EVENT_TOPIC = "app_event"
 
+#: Repeated request numbers are marked in this many bits (16 MB at most), by their remainder.
+MARKED_NUMBERS = 1 << 27
+
 
 def distinct_requests(raw: DataFrame) -> DataFrame:
-    """One row per ``req_seq``; landing files loaded twice repeat whole rows."""
-    return raw.dropDuplicates(["req_seq"])
+    """One row per ``req_seq``; landing files loaded twice repeat whole rows.
+
+    Stored requests are read once more for their numbers alone, so that only those whose number
+    may occur again are shuffled with their bodies.
+    """
+    if raw.isStreaming:
+        return raw.dropDuplicates(["req_seq"])
+    numbered = raw.withColumn("_bit", F.pmod("req_seq", F.lit(MARKED_NUMBERS)) + 1)  # Bitmaps count from 1.
+    numbered = numbered.withColumn("_bucket", F.bitmap_bucket_number("_bit"))
+    repeated = numbered.groupBy("req_seq", "_bit", "_bucket").agg(F.count("*").alias("_n")).where("_n > 1")
+    bitmaps = repeated.groupBy("_bucket").agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bits"))
+    place = F.bitmap_bit_position("_bit")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    again = F.col("req_seq").isNull() | F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    marked = numbered.join(F.broadcast(bitmaps), "_bucket", "left").withColumn("_again", again)
+    single = marked.where(~F.col("_again")).select(*raw.columns)
+    return single.unionByName(marked.where("_again").select(*raw.columns).dropDuplicates(["req_seq"]))
 
 
 def with_parsed_body(requests: DataFrame) -> DataFrame:

@@ -196,3 +196,31 @@ def test_requests_are_archived_before_any_is_parsed(spark, tmp_path, monkeypatch
     assert sorted((r["req_seq"], r["body"]) for r in archive.collect()) == [(i, r[3]) for i, r in enumerate(rows)]
     out = collector_jobs.collect_app_logs_job(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
     assert sorted(r["route"] for r in collector_jobs.collected_requests(spark, out).collect()) == ["launch", "quarantine", "quarantine"]
+
+
+def shuffled_bytes(df) -> int:
+    """Bytes of rows that running ``df`` shuffles."""
+    df.collect()
+
+    def of(plan) -> int:
+        name = plan.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return of(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return of(plan.plan())
+        children = plan.children()
+        own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(of(children.apply(i)) for i in range(children.size()))
+
+    return of(df._jdf.queryExecution().executedPlan())
+
+
+def test_only_repeated_requests_are_shuffled_with_their_bodies(spark, tmp_path):
+    at, body = dt.datetime(2021, 2, 1, 10), "made up " * 500
+    # Some numbers have one remainder, without being equal.
+    numbers = [*range(100), 7, 7, 99, -5, -5, 1 + collector.MARKED_NUMBERS, 99 + collector.MARKED_NUMBERS, None, None]
+    rows = [(i, "logc-01", at, f"{i} {body}") for i in numbers]
+    spark.createDataFrame(rows, "req_seq BIGINT, collector STRING, received_at TIMESTAMP, body STRING").write.parquet(f"{tmp_path}/landing")
+    requests = collector.distinct_requests(spark.read.parquet(f"{tmp_path}/landing"))
+    assert sorted(map(str, requests.collect())) == sorted({str(r) for r in spark.read.parquet(f"{tmp_path}/landing").collect()})
+    assert shuffled_bytes(requests) < 20 * len(body)
