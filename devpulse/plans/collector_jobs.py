@@ -95,7 +95,7 @@ def publish_topics(spark: SparkSession, base_dir: str, partitions: int = 4) -> D
     routed = collector.classify(ingest_raw_logs(spark, base_dir))
     records = collector.publish_records(routed, partitions)
     path = scratch_path(spark, "topics")
-    partitioned.append(records, path, ["topic"])
+    partitioned.append(records, path, ["topic"], gather=False)
     return spark.read.schema(schemas.TOPIC_RECORDS).parquet(path).select(
         "topic", "partition", "offset", "timestamp", "value"
     )
@@ -122,7 +122,8 @@ def publish_new(
             "offset", F.col("offset") + F.coalesce("_base", F.lit(0))
         )
     columns = spark.createDataFrame([], TOPIC_SINK_SCHEMA).columns
-    partitioned.append(records.select(*columns), out.topics, ["topic", "day"])
+    # Records come by topic, partition and arrival, so a task has few days and makes few files.
+    partitioned.append(records.select(*columns), out.topics, ["topic", "day"], gather=False)
 
 
 def collect_app_logs_job(

@@ -36,8 +36,9 @@ def gathered(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
     return df.hint("rebalance", *partition_cols) if partition_cols else df
 
 
-def append(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
-    writer = gathered(df, partition_cols).write.mode("append")
+def append(df: DataFrame, path: str, partition_cols: Sequence[str] = (), gather: bool = True) -> None:
+    """Adds ``df`` to the table. Rows that already come sorted need no ``gather``, which shuffles them."""
+    writer = (gathered(df, partition_cols) if gather else df).write.mode("append")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)

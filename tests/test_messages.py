@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from devpulse.functions import time_labels as tl
 from devpulse.operators import activity, collector, launches
 from devpulse.plans import collector_jobs
+from devpulse.sinks import partitioned
 
 # Request bodies made up for the test, each with its expected route.
 ROUTES = [
@@ -224,3 +225,19 @@ def test_only_repeated_requests_are_shuffled_with_their_bodies(spark, tmp_path):
     requests = collector.distinct_requests(spark.read.parquet(f"{tmp_path}/landing"))
     assert sorted(map(str, requests.collect())) == sorted({str(r) for r in spark.read.parquet(f"{tmp_path}/landing").collect()})
     assert shuffled_bytes(requests) < 20 * len(body)
+
+
+def test_topic_records_are_written_in_the_order_they_come(spark, tmp_path, monkeypatch):
+    at = dt.datetime(2021, 2, 1, 10)
+    rows = [(i, "logc-01", at + dt.timedelta(hours=i), '{"start":{}}') for i in range(40)]
+    spark.createDataFrame(rows, "req_seq BIGINT, collector STRING, received_at TIMESTAMP, body STRING").write.parquet(f"{tmp_path}/landing")
+    shuffled, gathered = [], partitioned.gathered
+    monkeypatch.setattr(partitioned, "gathered", lambda df, by: shuffled.append(list(by)) or gathered(df, by))
+    out = collector_jobs.collect_app_logs_job(spark, f"{tmp_path}/landing", f"{tmp_path}/out")
+    assert ["ingest_dt"] in shuffled and ["topic", "day"] not in shuffled
+    records = spark.read.parquet(out.topics).orderBy("partition", "offset").collect()
+    for p in range(4):
+        mine = [r for r in records if r["partition"] == p]
+        assert [r["offset"] for r in mine] == list(range(len(mine)))
+        assert [r["req_seq"] for r in mine] == sorted(r["req_seq"] for r in mine)
+    assert sorted(r["req_seq"] for r in records) == list(range(40))
