@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+#: A task holds some 30 times as much for the texts it works on, besides its input.
+SLICE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 5
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 _powers: dict[str, np.ndarray] = {}

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from devpulse.llm import chat, contamination, fixity, near_duplicates, neighbours, packing, quality, repeats, sharding, token_totals
 from devpulse.llm.fm_index import FMIndex
+from devpulse.llm.words import hash_words, slices
 
 # Made-up words; the texts below are odd on purpose.
 _random = random.Random(3)
@@ -40,6 +43,18 @@ def nothing(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+def test_words_of_many_texts_take_little_memory():
+    batch = pa.RecordBatch.from_arrays([pa.array([b"made up words " * 100] * 8000)], ["text"])
+    tracemalloc.start()
+    try:
+        found = sum(len(hash_words(part.column("text")).hashes) for part in slices(batch, "text"))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 3 * 100 * 8000
+    assert peak < 50e6
+
+
 def test_index_finds_every_occurrence():
     random = np.random.default_rng(1)
     for _ in range(50):
