@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from devpulse.llm.fm_index import FMIndex
 from devpulse.llm.staging import staged
 from devpulse.llm.words import byte_classes, hash_words, slices, text_of_word, unused
+from devpulse.session import small_batches
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 ALPHANUMERIC = byte_classes(bytes(b for b in range(128) if not chr(b).isalnum()))
@@ -81,6 +82,7 @@ def mark(documents: DataFrame, benchmark: DataFrame, window: int = 13, block_ite
     in blocks of ``block_items``, each with one pass over the documents, so that the phrases
     that every task holds stay bounded however large the benchmark is.
     """
+    small_batches(documents.sparkSession)
     added = StructType.fromDDL(ADDED)
     rows = documents.drop(*added.names)
     kept, raw = rows.columns, unused("_bytes", rows.columns)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from devpulse.llm.tokens import encoder
 from devpulse.llm.words import slices
+from devpulse.session import small_batches
 
 
 def piece_lengths(tokens: int, longest: int) -> list[int]:
@@ -33,6 +34,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 0, longest: in
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
+    small_batches(documents.sparkSession)
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from devpulse.llm.words import WHITE_SPACE, byte_classes, grams, hash_words, slices, text_of_word, unused, whole
+from devpulse.session import small_batches
 
 #: Letters and digits form words, and so do runs of punctuation, which mark much junk.
 CLASSES = byte_classes(WHITE_SPACE, bytes(b for b in range(33, 127) if not chr(b).isalnum()))
@@ -85,6 +86,7 @@ def train(documents: DataFrame, labels: DataFrame, options: Training = Training(
     When there are more labels than ``options.sample``, those with the smallest hashes of
     their ids are taken.
     """
+    small_batches(documents.sparkSession)
     labelled = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("int").alias("label"))
     chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(options.sample)
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
@@ -114,6 +116,7 @@ def score(documents: DataFrame, weights: np.ndarray, options: Training = Trainin
     Null and empty texts get the chance that the intercept gives. A column that is already
     called ``quality_score`` is replaced.
     """
+    small_batches(documents.sparkSession)
     documents = documents.drop("quality_score")
     shared = documents.sparkSession.sparkContext.broadcast(weights)
     kept, raw = documents.columns, unused("_bytes", documents.columns)

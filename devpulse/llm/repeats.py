@@ -23,6 +23,7 @@ from devpulse.llm.fm_index import FMIndex, suffix_order
 from devpulse.llm.marks import marker
 from devpulse.llm.staging import discard, staged
 from devpulse.llm.words import SPACED, grams, hash_words, slices, text_of_word, whole
+from devpulse.session import small_batches
 
 GRAM = 8
 #: An anchor with more occurrences has its windows dealt one by one, each by its own hash.
@@ -121,6 +122,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     Null ids come first. Rows with one id and different texts are ordered by a hash of the
     text; rows with one id and text are one document, and each of them gets its result.
     """
+    small_batches(documents.sparkSession)
     columns = [c for c in documents.columns if c not in ("n_words", "n_removed")]
     text_at = columns.index("text")
     rows = documents.select(*columns)

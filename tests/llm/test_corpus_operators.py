@@ -55,6 +55,31 @@ def test_words_of_many_texts_take_little_memory():
     assert peak < 50e6
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda docs: quality.train(docs, docs.selectExpr("doc_id", "1 AS label")),
+        lambda docs: quality.score(docs, quality.fit([], quality.Training())),
+        lambda docs: repeats.remove_repeats(docs),
+        lambda docs: contamination.mark(docs, docs.selectExpr("doc_id AS item_id", "text")),
+        lambda docs: packing.pack(docs, "not read"),
+    ],
+    ids=["train", "score", "remove_repeats", "mark", "pack"],
+)
+def test_long_texts_reach_python_in_small_batches(spark, operator):
+    session = spark.newSession()
+    operator(session.createDataFrame([(1, "a few made up words")], "doc_id long, text string"))
+    texts = session.range(0, 300, 1, 1).selectExpr("repeat('made up ', 10000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["n"])
+
+    found = [row["n"] for row in texts.mapInArrow(sizes, "n long").collect()]
+    assert sum(found) >= 300 * 80_000
+    assert max(found) < 5e6
+
+
 def test_index_finds_every_occurrence():
     random = np.random.default_rng(1)
     for _ in range(50):
