@@ -58,13 +58,14 @@ def test_words_of_many_texts_take_little_memory():
 @pytest.mark.parametrize(
     "operator",
     [
+        lambda docs: near_duplicates.classes(docs),
         lambda docs: quality.train(docs, docs.selectExpr("doc_id", "1 AS label")),
         lambda docs: quality.score(docs, quality.fit([], quality.Training())),
         lambda docs: repeats.remove_repeats(docs),
         lambda docs: contamination.mark(docs, docs.selectExpr("doc_id AS item_id", "text")),
         lambda docs: packing.pack(docs, "not read"),
     ],
-    ids=["train", "score", "remove_repeats", "mark", "pack"],
+    ids=["classes", "train", "score", "remove_repeats", "mark", "pack"],
 )
 def test_long_texts_reach_python_in_small_batches(spark, operator):
     session = spark.newSession()
