@@ -4,34 +4,34 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from devpulse.llm.staging import staged
+
 #: One bit for each remainder of a key: 16 MB.
 MARKS = 1 << 27
 
 
-def marker(rows: DataFrame, key: str) -> Callable[[str], Column]:
-    """A test on columns of 64-bit hashes that holds for every ``key`` of ``rows`` and few others.
+def marker(rows: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that adds ``_marked`` to a table: true for every ``key`` of ``rows`` and few others.
 
-    When there are so many keys that it holds for most hashes, it only saves less.
+    Keys are 64-bit hashes. When there are so many that it holds for most hashes, it only saves less.
     """
-    bits = rows.select((F.pmod(key, F.lit(MARKS)) + 1).alias("bit"))  # Bitmaps count from 1.
-    bitmaps = bits.groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")
+
+    def bit(column: str):
+        return F.pmod(F.col(column), F.lit(MARKS)) + 1  # Bitmaps count from 1.
+
+    bitmaps = rows.groupBy(F.bitmap_bucket_number(bit(key)).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit(key))).alias("_bitmap")
     )
-    marks = np.zeros(MARKS // 8, np.uint8)
-    # Together as large as ``marks``, in one job.
-    for row in bitmaps.collect():
-        at = (row["bucket"] - 1) * len(row["bits"])
-        marks[at : at + len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(marks)
-
-    @F.pandas_udf("boolean")
-    def marked(keys: pd.Series) -> pd.Series:
-        at = keys.to_numpy() % MARKS
-        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 == 1)
-
-    return marked
+    bitmaps = staged(bitmaps, "marks")
+
+    def mark(table: DataFrame, column: str) -> DataFrame:
+        place = F.bitmap_bit_position(bit(column))
+        byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+        found = table.withColumn("_bucket", F.bitmap_bucket_number(bit(column))).join(F.broadcast(bitmaps), "_bucket", "left")
+        marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+        return found.withColumn("_marked", marked).drop("_bucket", "_bitmap")
+
+    return mark

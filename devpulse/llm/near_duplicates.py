@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from devpulse.llm.components import components
 from devpulse.llm.contamination import ALPHANUMERIC
 from devpulse.llm.marks import marker
-from devpulse.llm.staging import staged
+from devpulse.llm.staging import intermediates, outlasting, staged
 from devpulse.llm.words import grams, hash_words, mixed, slices, text_of_word
 from devpulse.session import small_batches
 
@@ -36,6 +36,8 @@ PIVOTS = 2
 #: Each text has a bit for each of so many groups of its shingles, which tells whether their number is
 #: odd. The fewer go with the text's entry in each band; the more are looked up for the pairs left.
 PARITIES, MORE_PARITIES = 256, 1024
+#: Chance that two similar texts differ in more bits of their samples than ``most_unlike`` allows.
+MISSED = 1e-15
 
 
 @dataclass(frozen=True)
@@ -172,6 +174,26 @@ def parities(keys: np.ndarray, first: np.ndarray, groups: int) -> pa.Array:
     return listed(np.packbits(odd.astype(np.uint8).reshape(-1, groups), axis=1).view(np.int64))
 
 
+def sample_bits(samples: np.ndarray) -> np.ndarray:
+    """The last four bits of each sample, as 64-bit integers; the rest of the last one is zero."""
+    bits = (samples[:, :, None] >> np.arange(4, dtype=np.uint64) & np.uint64(1)).astype(np.uint8).reshape(len(samples), -1)
+    return np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1).view(np.int64)
+
+
+def most_unlike(similarity: float, samples: int) -> int:
+    """In how many ``sample_bits`` two texts of this similarity differ at most, but for a chance of ``MISSED``.
+
+    Equal samples differ in no bit, others in each with a chance of one half.
+    """
+    one = (1 - similarity) * np.array([1, 4, 6, 4, 1]) / 16
+    one[0] += similarity
+    chances = np.ones(1)
+    for _ in range(samples):
+        chances = np.convolve(chances, one)
+    more = np.cumsum(chances[::-1])[::-1]
+    return int((more > MISSED).sum()) - 1
+
+
 def listed(rows: np.ndarray) -> pa.Array:
     """The rows of a matrix as lists."""
     return pa.ListArray.from_arrays(pa.array(np.arange(0, rows.size + 1, rows.shape[1], np.int32)), pa.array(rows.ravel()))
@@ -269,11 +291,20 @@ def classes(documents: DataFrame, options: Matching = Matching()) -> DataFrame:
     """
     small_batches(documents.sparkSession)
     rows = documents.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), "text")
+    with intermediates(documents.sparkSession):
+        nodes = outlasting(linked_nodes(rows, options))
+    names = nodes.groupBy("component").agg(F.min("low").alias("class_id"))
+    return rows.select("doc_id", "node").join(nodes.join(names, "component").select("node", "class_id", "links"), "node").drop("node")
+
+
+def linked_nodes(rows: DataFrame, options: Matching) -> DataFrame:
+    """Smallest doc_id, component and number of links of each node of ``rows`` (doc_id, node, text)."""
     different = rows.groupBy("node").agg(F.min(F.struct("doc_id", "text")).alias("one"))
     texts = staged(different.select("node", F.coalesce("one.text", F.lit("")).cast("binary").alias("_bytes")), "different-texts")
-    context = documents.sparkSession.sparkContext
+    context = rows.sparkSession.sparkContext
     idf = context.broadcast(idf_weights(texts, options.words))
     samples = options.bands * options.rows
+    unlike = most_unlike(options.similarity, samples)
     # Most shingles weigh at least this much; those of a text that don't are counted as light.
     ordinary = float(0.95 * np.median(idf.value))
 
@@ -297,9 +328,12 @@ def classes(documents: DataFrame, options: Matching = Matching()) -> DataFrame:
                     pa.array(np.add.reduceat(weights, begins[:-1])),
                     pa.array(np.minimum.reduceat(weights, begins[:-1])),
                     pa.array(np.add.reduceat((weights < ordinary).astype(np.int64), begins[:-1])),
+                    pa.array(np.diff(begins).astype(np.int32)),
+                    listed(sample_bits(found[:, :samples])),
+                    listed(sample_bits(found[:, samples:])),
                     listed(band),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "bits", "more", "weight", "least", "light", "bands"])
+                yield pa.RecordBatch.from_arrays(columns, ["node", "bits", "more", "weight", "least", "light", "size", "weighted", "plain", "bands"])
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,36 +353,43 @@ def classes(documents: DataFrame, options: Matching = Matching()) -> DataFrame:
                 alike = pa.array([similarity(a, b) >= options.similarity for a, b in zip(*sides)], pa.bool_())
                 yield pa.RecordBatch.from_arrays([part.column("node"), part.column("other")], ["a", "b"]).filter(alike)
 
-    def possible(one: Column, other: Column) -> Column:
-        """Whether the shingles that are surely in one text only leave room for the similarity."""
-        differ = sum((F.bit_count(one["bits"][i].bitwiseXOR(other["bits"][i])) for i in range(PARITIES // 64)), F.lit(0))
-        most = (1 - options.similarity) / (1 + options.similarity) * (one["weight"] + other["weight"])
-        return (differ * F.least(one["least"], other["least"]) <= most + 1e-6) & (one["before"] + other["before"] <= room(options.similarity))
+    def differing(one: Column, other: Column, bits: str, words: int) -> Column:
+        return sum((F.bit_count(one[bits][i].bitwiseXOR(other[bits][i])) for i in range(words)), F.lit(0))
+
+    def near_in_size(one: Column, other: Column) -> Column:
+        """A similarity is at most the ratio of the smaller set to the larger one, by number or by weight."""
+        ratios = (F.least(one[c], other[c]) >= (options.similarity - 1e-9) * F.greatest(one[c], other[c]) for c in ("size", "weight"))
+        return next(ratios) | next(ratios)
 
     def may_match(one: Column, other: Column, bits: str, groups: int) -> Column:
         """Whether two texts are similar if they differ in no more shingles than their parities tell."""
-        differ = sum((F.bit_count(one[bits][i].bitwiseXOR(other[bits][i])) for i in range(groups // 64)), F.lit(0))
+        differ = differing(one, other, bits, groups // 64)
         most = (1 - options.similarity) / (1 + options.similarity) * (one["weight"] + other["weight"])
         heavy = (differ - one["light"] - other["light"]) * ordinary
         return F.greatest(differ * F.least(one["least"], other["least"]), heavy) <= most + 1e-6
 
     def possible(one: Column, other: Column) -> Column:
-        return (one["before"] + other["before"] <= room(options.similarity)) & may_match(one, other, "bits", PARITIES)
+        return (one["before"] + other["before"] <= room(options.similarity)) & near_in_size(one, other) & may_match(one, other, "bits", PARITIES)
+
+    def like(one: Column, other: Column) -> Column:
+        """Whether the samples agree as often as those of similar texts. Of long texts, the parities tell little."""
+        words = -(-samples // 16)
+        return (differing(one, other, "weighted", words) <= unlike) | (differing(one, other, "plain", words) <= unlike)
 
     def alike(pairs: DataFrame) -> DataFrame:
-        mine, theirs = (sketches.select(F.col("node").alias(n), F.struct("more", "weight", "least", "light").alias(s)) for n, s in (("node", "one"), ("other", "two")))
-        likely = pairs.join(mine, "node").join(theirs, "other").where(may_match(F.col("one"), F.col("two"), "more", MORE_PARITIES))
+        mine, theirs = (sketches.select(F.col("node").alias(n), F.struct("more", "weight", "least", "light", "weighted", "plain").alias(s)) for n, s in (("node", "one"), ("other", "two")))
+        likely = pairs.join(mine, "node").join(theirs, "other").where(may_match(F.col("one"), F.col("two"), "more", MORE_PARITIES) & like(F.col("one"), F.col("two")))
         likely = staged(likely.select("node", "other"), "likely-pairs")
         # Few texts are in such a pair; the others need not be moved.
-        needed = texts.where(marker(likely.select(F.explode(F.array("node", "other")).alias("node")), "node")("node"))
+        needed = marker(likely.select(F.explode(F.array("node", "other")).alias("node")), "node")(texts, "node").where("_marked").drop("_marked")
         others = needed.select(F.col("node").alias("other"), F.col("_bytes").alias("_others"))
         return likely.join(needed, "node").join(others, "other").mapInArrow(verify, "a long, b long")
 
     def search(signed: DataFrame, **how) -> tuple[DataFrame, DataFrame]:
-        signed = shared_bands(signed, room(options.similarity)).join(sketches.drop("bands", "more"), "node")
+        signed = shared_bands(signed, room(options.similarity)).join(sketches.drop("bands", "more", "weighted", "plain"), "node")
         return linked_pairs(signed, alike, possible, **how)
 
-    sketches = staged(texts.mapInArrow(sign, "node long, bits array<long>, more array<long>, weight double, least double, light long, bands array<long>"), "sketches")
+    sketches = staged(texts.mapInArrow(sign, "node long, bits array<long>, more array<long>, weight double, least double, light long, size int, weighted array<long>, plain array<long>, bands array<long>"), "sketches")
     # The samples find most links at once; the leading shingles then have few texts left to compare.
     sampled = search(sketches.select("node", F.explode("bands").alias("band"), F.lit(0).alias("before")), rounds=1)
     links, reached = search(texts.mapInArrow(lead, "node long not null, band long not null, before int not null"), known=sampled)
@@ -356,9 +397,7 @@ def classes(documents: DataFrame, options: Matching = Matching()) -> DataFrame:
     linked = reached.withColumnRenamed("id", "node").join(degree, "node")
     # The names of classes come from all rows, copies included.
     smallest = rows.groupBy("node").agg(F.min("doc_id").alias("low")).join(linked, "node", "left")
-    smallest = staged(smallest.select("node", "low", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("links")), "nodes")
-    names = smallest.groupBy("component").agg(F.min("low").alias("class_id"))
-    return rows.select("doc_id", "node").join(smallest.join(names, "component").select("node", "class_id", "links"), "node").drop("node")
+    return staged(smallest.select("node", "low", F.coalesce("component", "node").alias("component"), F.coalesce("links", F.lit(0)).alias("links")), "nodes")
 
 
 def keep_first(documents: DataFrame, options: Matching = Matching()) -> DataFrame:

@@ -180,7 +180,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
 
     # Most texts have no repeats; they stay out of both joins.
     may_repeat = marker(candidates, "_key")
-    spelled = texts.where(may_repeat("_key")).join(candidates, ["_doc", "_key"]).mapInArrow(
+    spelled = may_repeat(texts, "_key").where("_marked").drop("_marked").join(candidates, ["_doc", "_key"]).mapInArrow(
         spell, "anchor long, words binary, _doc long, _key long, start int"
     )
     # All copies of a segment become one row before they reach a shard.
@@ -264,7 +264,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     numbered = rows.select(
         *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)), *(c.alias(name) for name, c in identity.items())
     )
-    numbered = numbered.withColumn("_marked", may_repeat("_key"))
+    numbered = may_repeat(numbered, "_key")
     judged_rows = numbered.where("_marked").join(judged, ["_doc", "_key"], "left")
     joined = judged_rows.unionByName(numbered.where("not _marked"), allowMissingColumns=True)
     return joined.withColumn("_bytes", F.col(f"_{text_at}").cast("binary")).select(*(f"_{i}" for i in range(len(columns))), "_bytes", "repeat", "stay").mapInArrow(clean, schema)

@@ -30,6 +30,14 @@ def discard(table: DataFrame) -> None:
     fs.delete(path, True)
 
 
+def outlasting(table: DataFrame) -> DataFrame:
+    """Keeps a table that ``staged`` returned when the innermost ``intermediates`` end; outer ones delete it."""
+    _made[-1].remove(table._staged_in)
+    if len(_made) > 1:
+        _made[-2].append(table._staged_in)
+    return table
+
+
 @contextmanager
 def intermediates(spark: SparkSession) -> Iterator[None]:
     """Deletes what ``staged`` wrote inside, at the end; results must have been written by then."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 import tracemalloc
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from devpulse.llm import chat, contamination, fixity, near_duplicates, neighbours, packing, quality, repeats, sharding, token_totals
+from devpulse.llm import chat, contamination, fixity, near_duplicates, neighbours, packing, quality, repeats, sharding, staging, token_totals
 from devpulse.llm.fm_index import FMIndex
 from devpulse.llm.words import hash_words, slices
 
@@ -108,6 +109,19 @@ def test_repeats_equal_brute_force(documents, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def written(monkeypatch, module) -> dict[str, list[int]]:
+    """From now on, the number of rows of each intermediate table of ``module``, by name."""
+    sizes, staged = {}, module.staged
+
+    def counted(df, name):
+        table = staged(df, name)
+        sizes.setdefault(name, []).append(table.count())
+        return table
+
+    monkeypatch.setattr(module, "staged", counted)
+    return sizes
+
+
 def test_contamination_marks_all_windows(spark, documents, nothing):
     words = PASSAGE.split()
     items = [(1, " ".join(words[5:25])), (2, "ONE two"), (3, None), (4, ""), (2, "ONE two"), (5, prose(15))]
@@ -149,6 +163,24 @@ def test_similar_texts_without_equal_samples_are_linked(spark):
     assert got == {i: i % 40 for i in range(80)}
 
 
+def test_long_texts_that_share_a_passage_are_not_compared_whole(spark, monkeypatch):
+    sizes = written(monkeypatch, near_duplicates)
+    passage = prose(400)
+    texts = [prose(4000) + " " + passage for _ in range(12)]
+    table = spark.createDataFrame(list(enumerate([*texts, texts[3] + " end"])), "doc_id long, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(table).collect()}
+    assert got == {i: i for i in range(12)} | {12: 3}
+    assert sum(sizes["likely-pairs"]) == 1
+
+
+def test_only_the_classes_stay_on_disk(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr(staging, "scratch_path", lambda _, name, path=staging.scratch_path: made.append(path(spark, name)) or made[-1])
+    near_duplicates.classes(spark.createDataFrame([(1, prose(60)), (2, prose(60))], "doc_id long, text string"))
+    left = [path for path in made if os.path.exists(path.removeprefix("file:"))]
+    assert len(made) > 1 and len(left) == 1 and "/nodes-" in left[0]
+
+
 def test_no_two_nodes_of_a_band_stay_uncompared(spark):
     """Nodes are alike only when they are neighbours, so pivots alone would miss most links."""
     signed = spark.createDataFrame([(i, i // 20) for i in range(40)] + [(i, 9) for i in range(200, 230, 2)], "node long, band long")
