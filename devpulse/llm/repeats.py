@@ -2,7 +2,8 @@
 
 Equal windows of words have the same anchor, the smallest hash of the short grams inside, so
 text that could repeat is dealt to shards by anchor and equal windows always meet. Text whose
-anchor occurs once in the corpus is never moved. Each shard indexes its different segments and
+anchor occurs once in the corpus is never moved. Of equal texts only the first can keep anything,
+so what repeats in copies alone isn't moved either. Each shard indexes its different segments and
 streams them through backward search: a window's row interval holds all its occurrences, and
 the earliest one stays.
 """
@@ -145,16 +146,28 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                     ["_doc", "_key", "anchor", "start", "count"],
                 )
 
+    owners = texts.select("_doc", "_key")
+    copied = owners.groupBy("_key").agg(F.min("_doc").alias("first"), F.max("_doc").alias("last")).where("first < last")
+    # Written first: a join that reads its two shuffles directly can split a frequent text.
+    copies = owners.join(staged(copied.select("_key", "first"), "copied-texts"), "_key").where("_doc > first")
+    copies = staged(copies.select("_doc", "_key").distinct(), "copies")
+
     segments = staged(texts.mapInArrow(cut, "_doc long, _key long, anchor long, start int, count int"), "segments")
     repeated = segments.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # Most anchors occur once, and many others at one place of equal texts; their segments need not be moved.
+    place = F.xxhash64("_key", "start")
+    places = marker(repeated, "anchor")(segments, "anchor").where("_marked").groupBy("anchor")
+    repeated = places.agg(F.count("*").alias("n"), F.min(place).alias("low"), F.max(place).alias("high")).where("low < high")
     # Written first: a join that reads its two shuffles directly can split a frequent anchor.
     repeated = staged(repeated.select("anchor", (F.col("n") > FREQUENT).alias("frequent")), "repeated-anchors")
-    candidates = segments.join(repeated, "anchor").groupBy("_doc", "_key")
+    may_meet = marker(repeated, "anchor")(segments, "anchor").where("_marked").drop("_marked")
+    candidates = may_meet.join(repeated, "anchor").groupBy("_doc", "_key")
     candidates = staged(
         candidates.agg(F.collect_set(F.struct("start", "count", "anchor", "frequent")).alias("segments")),
         "repeated-segments",
     )
     discard(segments)
+    discard(repeated)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +245,10 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "count")).alias("stay"))
     )
     judged = candidates.select("_doc", "_key", F.transform("segments", lambda s: F.struct(s["start"].alias("start"), s["count"].alias("count"))).alias("repeat"))
-    judged = staged(judged.join(stay, ["_doc", "_key"], "left"), "judged-windows")
+    judged = judged.join(stay, ["_doc", "_key"], "left").join(copies.withColumn("copy", F.lit(True)), ["_doc", "_key"], "full")
+    judged = staged(judged, "judged-windows")
+    discard(candidates)
+    may_change = marker(judged, "_key")
     schema = StructType([*rows.schema.fields, *StructType.fromDDL("n_words long, n_removed long").fields])
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,6 +263,10 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
                     np.add.at(change, words.first[row] + start, sign)
                     np.add.at(change, words.first[row] + start + count, -sign)
                 gone = np.cumsum(change)
+                # All windows of a copy start in an earlier text too.
+                copy = pc.fill_null(part.column("copy"), False).to_numpy(zero_copy_only=False)
+                inside = np.flatnonzero(whole(words.first, window))
+                gone[inside[copy[text_of_word(words.first)[inside]]]] = 1
                 covered = np.cumsum(gone)
                 covered[window:] -= np.cumsum(gone)[:-window]
                 stays = covered[: len(words.hashes)] == 0
@@ -264,7 +284,7 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     numbered = rows.select(
         *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(columns)), *(c.alias(name) for name, c in identity.items())
     )
-    numbered = may_repeat(numbered, "_key")
+    numbered = may_change(numbered, "_key")
     judged_rows = numbered.where("_marked").join(judged, ["_doc", "_key"], "left")
     joined = judged_rows.unionByName(numbered.where("not _marked"), allowMissingColumns=True)
-    return joined.withColumn("_bytes", F.col(f"_{text_at}").cast("binary")).select(*(f"_{i}" for i in range(len(columns))), "_bytes", "repeat", "stay").mapInArrow(clean, schema)
+    return joined.withColumn("_bytes", F.col(f"_{text_at}").cast("binary")).select(*(f"_{i}" for i in range(len(columns))), "_bytes", "repeat", "stay", "copy").mapInArrow(clean, schema)

@@ -122,6 +122,15 @@ def written(monkeypatch, module) -> dict[str, list[int]]:
     return sizes
 
 
+def test_copies_of_a_text_are_removed_without_moving_their_words(spark, monkeypatch):
+    sizes = written(monkeypatch, repeats)
+    text, short = prose(300), prose(19)
+    table = spark.createDataFrame([(1, text), (2, text), (3, text), (3, text), (4, short), (5, short)], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["n_removed"], r["text"]) for r in repeats.remove_repeats(table).collect())
+    assert got == [(1, 0, text), (2, 300, ""), (3, 300, ""), (3, 300, ""), (4, 0, short), (5, 0, short)]
+    assert sizes["repeated-segments"] == [0]
+
+
 def test_contamination_marks_all_windows(spark, documents, nothing):
     words = PASSAGE.split()
     items = [(1, " ".join(words[5:25])), (2, "ONE two"), (3, None), (4, ""), (2, "ONE two"), (5, prose(15))]
